@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import readmissions
+from wardbook.plans import demographics, readmissions, stays
 from wardbook.sources.tables import read_table
 
 
@@ -46,3 +46,69 @@ def monthly_readmission_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readmission_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-day readmission rate per payer of the patient."""
     return readmissions.readmission_by_payer(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients"))
+
+
+# --- demographics -----------------------------------------------------------
+
+
+def gender_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient rows with female and male headcounts and the female share."""
+    return demographics.gender_split(_t(spark, tables_dir, "patients"))
+
+
+def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per age band (completed years on 2024-12-31) with shares."""
+    return demographics.age_bands(_t(spark, tables_dir, "patients"))
+
+
+def age_bands_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age bands measured as elapsed days over 365.25, short labels."""
+    return demographics.age_bands_elapsed(_t(spark, tables_dir, "patients"))
+
+
+def insurance_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per payer with shares, largest first."""
+    return demographics.insurance_mix(_t(spark, tables_dir, "patients"))
+
+
+def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (state, city) pairs with most patients."""
+    return demographics.top_locations(_t(spark, tables_dir, "patients"))
+
+
+# --- admissions and length of stay --------------------------------------------
+
+
+def monthly_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters per admit month, oldest first."""
+    return stays.monthly_admissions(_t(spark, tables_dir, "encounters"))
+
+
+def los_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters, mean and longest stay per department."""
+    return stays.los_by_department(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"))
+
+
+def los_by_admission_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters and mean stay per admission type."""
+    return stays.los_by_admission_type(_t(spark, tables_dir, "encounters"))
+
+
+def stay_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of same-day against longer stays."""
+    return stays.stay_type_mix(_t(spark, tables_dir, "encounters"))
+
+
+def admissions_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change in admissions."""
+    return stays.admissions_growth(_t(spark, tables_dir, "encounters"))
+
+
+def los_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated median and p90 stay per department."""
+    return stays.los_percentiles(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"))
+
+
+def los_percentiles_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and lower-index p90 stay per department."""
+    return stays.los_percentiles_lower(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"))
