@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import demographics, readmissions, stays
+from wardbook.plans import demographics, facts, readmissions, revenue, segments, stays, workload
+from wardbook.session import run_location
+from wardbook.sources.store import store_table
 from wardbook.sources.tables import read_table
 
 
@@ -112,3 +114,130 @@ def los_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def los_percentiles_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and lower-index p90 stay per department."""
     return stays.los_percentiles_lower(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"))
+
+
+# --- provider and department workload -----------------------------------------
+
+
+def provider_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen busiest providers with mean stay and workload rank."""
+    return workload.provider_leaderboard(_t(spark, tables_dir, "providers"), _t(spark, tables_dir, "encounters"))
+
+
+def busiest_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest providers by name and specialty."""
+    return workload.busiest_providers(_t(spark, tables_dir, "providers"), _t(spark, tables_dir, "encounters"))
+
+
+def top_provider_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest provider names of each home department, ties kept."""
+    return workload.top_provider_per_department(
+        _t(spark, tables_dir, "providers"), _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "encounters")
+    )
+
+
+def department_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters and share for every department, idle ones as zero."""
+    return workload.department_throughput(_t(spark, tables_dir, "departments"), _t(spark, tables_dir, "encounters"))
+
+
+def encounters_per_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters per provider for each staffed home department."""
+    return workload.encounters_per_provider(
+        _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "providers"), _t(spark, tables_dir, "encounters")
+    )
+
+
+# --- revenue and collections ----------------------------------------------------
+
+
+def financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total billed, collected, outstanding and the collection rate."""
+    return revenue.financial_summary(_t(spark, tables_dir, "billing"))
+
+
+def revenue_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, billed, collected and collection rate per payer."""
+    return revenue.revenue_by_payer(
+        _t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients")
+    )
+
+
+def payer_collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by payer in whole currency units."""
+    return revenue.payer_collection_summary(
+        _t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients")
+    )
+
+
+def revenue_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed revenue and mean charge per treating department."""
+    return revenue.revenue_by_department(
+        _t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments")
+    )
+
+
+def top_revenue_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five departments with most billed revenue, whole units."""
+    return revenue.top_revenue_departments(
+        _t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments")
+    )
+
+
+def outstanding_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpaid balance and share of claims per payment status."""
+    return revenue.outstanding_by_status(_t(spark, tables_dir, "billing"))
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed charges per admit month."""
+    return revenue.monthly_revenue(_t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"))
+
+
+def cumulative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of monthly billed charges."""
+    return revenue.cumulative_revenue(_t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"))
+
+
+# --- segments and diagnoses --------------------------------------------------------
+
+
+def spend_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four equal-count spend groups of billed patients, profiled."""
+    return segments.spend_quartiles(_t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"))
+
+
+def patient_spend(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Per-patient lifetime charges and spend quartile, stored as a table and read back."""
+    location = location or run_location(spark, "patient_spend")
+    table = segments.patient_spend(_t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"))
+    return store_table(table, location, "patient_spend")
+
+
+def diagnosis_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary diagnoses by frequency with share and running share."""
+    return segments.diagnosis_pareto(_t(spark, tables_dir, "diagnoses"))
+
+
+def top_primary_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight most frequent primary diagnoses."""
+    return segments.top_primary_diagnoses(_t(spark, tables_dir, "diagnoses"))
+
+
+# --- wide facts ------------------------------------------------------------------------
+
+
+def encounter_facts(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """The per-encounter fact table, stored and read back."""
+    location = location or run_location(spark, "encounter_facts")
+    table = facts.encounter_facts(
+        _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "billing")
+    )
+    return store_table(table, location, "encounter_facts")
+
+
+def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, mean stay, readmission rate and billed revenue per department."""
+    return facts.department_scorecard(
+        _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "billing")
+    )

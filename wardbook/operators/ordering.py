@@ -9,7 +9,8 @@ choose -- are turned into offsets and broadcast back.  Every step runs in
 parallel and the result is exact.
 
 The order keys must make the order total (include a unique tie-breaker), so
-that positions do not depend on how rows arrive.
+that positions do not depend on how rows arrive.  The range-numbered rows are
+checkpointed: the sampled boundaries of two separate shuffles would differ.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.session import shuffle_partitions
+from wardbook.session import checkpoint_root, shuffle_partitions
 
 
 def global_positions(
@@ -33,7 +34,13 @@ def global_positions(
     including the row) and ``name + '_total'`` (sum over all rows)."""
     running = dict(running or {})
     n_ranges = ranges or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Range boundaries come from a sample taken when the shuffle runs; every use
+    # of the numbered ranges must see the same boundaries, so they are written
+    # once to the checkpoint folder and read from there.
+    ranged = (
+        df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    )
     for name, expr in running.items():
         ranged = ranged.withColumn(f"_v_{name}", expr)
 
