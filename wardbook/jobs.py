@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import demographics, facts, readmissions, revenue, segments, stays, workload
+from wardbook.plans import demographics, facts, loading, quality, readmissions, revenue, segments, stays, workload
+from wardbook.sources import csv, storage
+from wardbook.sources.tables import read_model
 from wardbook.session import run_location
 from wardbook.sources.store import store_table
 from wardbook.sources.tables import read_table
@@ -241,3 +243,78 @@ def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.department_scorecard(
         _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "billing")
     )
+
+
+# --- integrity ------------------------------------------------------------------------
+
+
+def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls per column of the eight model tables."""
+    return quality.audit_not_null(read_model(spark, tables_dir))
+
+
+def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary-key values held by two or more rows."""
+    return quality.audit_primary_keys(read_model(spark, tables_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference values without a parent row."""
+    return quality.audit_foreign_keys(read_model(spark, tables_dir))
+
+
+def audit_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each check rule."""
+    return quality.audit_checks(read_model(spark, tables_dir))
+
+
+def validated_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Validate and store the model; returns the stored quarantine (table_name, key, reason)."""
+    location = location or run_location(spark, "validated_load")
+    _, quarantine = loading.store_validated(read_model(spark, tables_dir), location)
+    return quarantine
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Accepted and rejected rows per table and reason after the validated load."""
+    location = location or run_location(spark, "quarantine_summary")
+    accepted, quarantine = loading.store_validated(read_model(spark, tables_dir), location)
+    return quality.quarantine_summary(accepted, quarantine)
+
+
+def validated_readmission_by_department(
+    spark: SparkSession, tables_dir: str, location: str | None = None
+) -> DataFrame:
+    """30-day readmission rate per department on the accepted rows only."""
+    location = location or run_location(spark, "validated_readmission")
+    accepted, _ = loading.store_validated(read_model(spark, tables_dir), location)
+    return readmissions.readmission_by_department(accepted["encounters"], accepted["departments"])
+
+
+# --- storage ----------------------------------------------------------------------------
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-count census of the eight model tables."""
+    return storage.table_row_counts(read_model(spark, tables_dir))
+
+
+def rebuild_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the eight tables with declared schemas, replacing earlier ones; census read back."""
+    location = location or run_location(spark, "rebuild_tables")
+    return storage.rebuild_tables(read_model(spark, tables_dir), location)
+
+
+def write_layout(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the fact tables for their access paths; returns January 2024 admissions read back."""
+    import datetime as dt
+
+    location = location or run_location(spark, "write_layout")
+    storage.write_layout(read_model(spark, tables_dir), location)
+    return storage.encounters_admitted_between(spark, location, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+
+
+def export_csv(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Export billing as a headed CSV folder (replacing earlier output) and read it back typed."""
+    location = location or run_location(spark, "export_csv")
+    return csv.export_csv(_t(spark, tables_dir, "billing"), f"{location}/billing", "billing")
