@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import demographics, facts, loading, quality, readmissions, revenue, segments, stays, workload
+from wardbook.plans import (
+    demographics,
+    facts,
+    loading,
+    quality,
+    readmissions,
+    reports,
+    revenue,
+    segments,
+    stays,
+    workload,
+)
+from wardbook.streaming import monthly as streams
 from wardbook.sources import csv, storage
 from wardbook.sources.tables import read_model
 from wardbook.session import run_location
@@ -318,3 +330,68 @@ def export_csv(spark: SparkSession, tables_dir: str, location: str | None = None
     """Export billing as a headed CSV folder (replacing earlier output) and read it back typed."""
     location = location or run_location(spark, "export_csv")
     return csv.export_csv(_t(spark, tables_dir, "billing"), f"{location}/billing", "billing")
+
+
+# --- reports ------------------------------------------------------------------------------
+
+
+def _family(spark: SparkSession, tables_dir: str, family: str, location: str | None) -> DataFrame:
+    location = location or run_location(spark, f"{family}_report")
+    return reports.family_report(read_model(spark, tables_dir), location, family)
+
+
+def demographics_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the four demographics analyses."""
+    return _family(spark, tables_dir, "demographics", location)
+
+
+def admissions_los_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the four admissions and length-of-stay analyses."""
+    return _family(spark, tables_dir, "admissions_los", location)
+
+
+def readmissions_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the three readmission analyses."""
+    return _family(spark, tables_dir, "readmissions", location)
+
+
+def provider_performance_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the four workload analyses."""
+    return _family(spark, tables_dir, "provider_performance", location)
+
+
+def revenue_billing_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the five revenue analyses."""
+    return _family(spark, tables_dir, "revenue_billing", location)
+
+
+def cohorts_windows_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the five trend, distribution and segment analyses."""
+    return _family(spark, tables_dir, "cohorts_windows", location)
+
+
+def run_all_analyses(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store all 25 analyses in one run and report their row counts."""
+    location = location or run_location(spark, "run_all_analyses")
+    return reports.run_all_analyses(read_model(spark, tables_dir), location)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def admissions_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Monthly admissions fed by the encounters files as a stream; the final result."""
+    location = location or run_location(spark, "admissions_stream")
+    query = streams.monthly_admissions_stream(spark, tables_dir, location, path_glob="encounters.parquet")
+    query.awaitTermination()
+    return streams.stream_result(spark, location, ["month", "admissions"])
+
+
+def revenue_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Monthly billed revenue fed by the billing files as a stream; the final result."""
+    location = location or run_location(spark, "revenue_stream")
+    query = streams.monthly_revenue_stream(
+        spark, tables_dir, _t(spark, tables_dir, "encounters"), location, path_glob="billing.parquet"
+    )
+    query.awaitTermination()
+    return streams.stream_result(spark, location, ["month", "billed_revenue"])
