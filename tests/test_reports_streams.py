@@ -65,3 +65,15 @@ def test_admissions_stream_job_equals_batch(spark, sf_mid):
     got = [tuple(r) for r in jobs.admissions_stream(spark, sf_mid).collect()]
     _, expected = duckdb_rows(sf_mid, stays.MONTHLY_ADMISSIONS_SQL)
     assert got == [tuple(r) for r in expected]
+
+
+def test_run_all_results_equal_direct_analyses(spark, sf_small):
+    from wardbook.sources.tables import read_model
+
+    location = tempfile.mkdtemp(prefix="all-eq-")
+    jobs.run_all_analyses(spark, sf_small, location).collect()
+    tables = read_model(spark, sf_small)
+    for name, analysis in reports.ANALYSES.items():
+        stored = spark.read.parquet(f"{location}/{name}")
+        direct = analysis(tables)
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name

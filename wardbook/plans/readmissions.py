@@ -19,6 +19,23 @@ from wardbook.operators.sequence import READMISSION_DAYS, readmission_flags
 from wardbook.plans.common import by_department_name
 
 FLAG_COLUMNS = ["encounter_id", "patient_id", "department_id", "admit_date", "discharge_date"]
+FLAGGED_COLUMNS = FLAG_COLUMNS + ["next_admit_date", "days_to_next_admit", "readmitted"]
+
+
+def flag_encounters(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Every encounter row with its next admission, gap and readmission flag.
+
+    Store this once and pass it in place of ``encounters`` to the functions
+    below to run the per-patient ordering once for several analyses.
+    """
+    return readmission_flags(encounters.select(*FLAG_COLUMNS), days).select(*FLAGGED_COLUMNS)
+
+
+def _flags(encounters: DataFrame, days: int) -> DataFrame:
+    # Rows that already carry 30-day flags are used as they are.
+    if days == READMISSION_DAYS and set(FLAGGED_COLUMNS) <= set(encounters.columns):
+        return encounters
+    return flag_encounters(encounters, days)
 
 
 def _counts(df: DataFrame, *keys: str) -> DataFrame:
@@ -36,7 +53,7 @@ def readmission_list(encounters: DataFrame, days: int = READMISSION_DAYS, n: int
     """Encounter rows that have a next admission, with the gap and the flag;
     the ``n`` smallest gaps (nulls last, then encounter id and next admit date),
     or all of them when ``n`` is None."""
-    flags = readmission_flags(encounters.select(*FLAG_COLUMNS), days)
+    flags = _flags(encounters, days)
     out = flags.where(F.col("next_admit_date").isNotNull()).select(
         "encounter_id",
         "patient_id",
@@ -51,7 +68,7 @@ def readmission_list(encounters: DataFrame, days: int = READMISSION_DAYS, n: int
 
 def readmission_rate(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """One row: all encounter rows, readmissions among them and the rate (2 places)."""
-    flags = readmission_flags(encounters.select(*FLAG_COLUMNS), days)
+    flags = _flags(encounters, days)
     return _with_rate(_counts(flags))
 
 
@@ -59,7 +76,7 @@ def readmission_by_department(
     encounters: DataFrame, departments: DataFrame, days: int = READMISSION_DAYS, min_discharges: int = 50
 ) -> DataFrame:
     """Rate per discharging department name with at least ``min_discharges`` rows, worst first."""
-    flags = readmission_flags(encounters.select(*FLAG_COLUMNS), days)
+    flags = _flags(encounters, days)
     named = by_department_name(_counts(flags, "department_id"), departments, ["index_discharges", "readmissions_30d"])
     out = _with_rate(named.where(F.col("index_discharges") >= min_discharges))
     return out.select("department_name", "index_discharges", "readmissions_30d", "readmission_rate_pct").orderBy(
@@ -69,14 +86,14 @@ def readmission_by_department(
 
 def monthly_readmission_rate(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Rate per calendar month of the index admission, oldest first."""
-    flags = readmission_flags(encounters.select(*FLAG_COLUMNS), days).withColumn("month", month_start("admit_date"))
+    flags = _flags(encounters, days).withColumn("month", month_start("admit_date"))
     return _with_rate(_counts(flags, "month")).orderBy("month")
 
 
 def readmission_by_payer(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Rate per payer of the patient.  A re-registered patient id matches every
     one of its patient rows, and each match counts."""
-    flags = readmission_flags(encounters.select(*FLAG_COLUMNS), days)
+    flags = _flags(encounters, days)
     per_patient = _counts(flags, "patient_id")  # one row per patient: hot patients are pre-combined
     matched = per_patient.join(patients.select("patient_id", "insurance_provider"), "patient_id")
     out = matched.groupBy("insurance_provider").agg(

@@ -20,6 +20,19 @@ from wardbook.sources.tables import conform
 
 Tables = Mapping[str, DataFrame]
 
+
+def _pick(t: Tables, shared: str, raw: str) -> DataFrame:
+    # A shared intermediate computed once per run, else the raw table.
+    return t[shared] if shared in t else t[raw]
+
+
+def _flags(t: Tables) -> DataFrame:
+    return _pick(t, "encounter_flags", "encounters")
+
+
+def _claims(t: Tables) -> DataFrame:
+    return _pick(t, "claims", "billing")
+
 # The analyses by name, each a function of the model tables.
 ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "gender_split": lambda t: demographics.gender_split(t["patients"]),
@@ -30,9 +43,9 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "los_by_department": lambda t: stays.los_by_department(t["encounters"], t["departments"]),
     "los_by_admission_type": lambda t: stays.los_by_admission_type(t["encounters"]),
     "stay_type_mix": lambda t: stays.stay_type_mix(t["encounters"]),
-    "readmission_flags": lambda t: readmissions.readmission_list(t["encounters"]),
-    "readmission_rate": lambda t: readmissions.readmission_rate(t["encounters"]),
-    "readmission_by_department": lambda t: readmissions.readmission_by_department(t["encounters"], t["departments"]),
+    "readmission_flags": lambda t: readmissions.readmission_list(_flags(t)),
+    "readmission_rate": lambda t: readmissions.readmission_rate(_flags(t)),
+    "readmission_by_department": lambda t: readmissions.readmission_by_department(_flags(t), t["departments"]),
     "provider_leaderboard": lambda t: workload.provider_leaderboard(t["providers"], t["encounters"]),
     "top_provider_per_department": lambda t: workload.top_provider_per_department(
         t["providers"], t["departments"], t["encounters"]
@@ -42,14 +55,14 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
         t["departments"], t["providers"], t["encounters"]
     ),
     "financial_summary": lambda t: revenue.financial_summary(t["billing"]),
-    "revenue_by_payer": lambda t: revenue.revenue_by_payer(t["billing"], t["encounters"], t["patients"]),
-    "revenue_by_department": lambda t: revenue.revenue_by_department(t["billing"], t["encounters"], t["departments"]),
+    "revenue_by_payer": lambda t: revenue.revenue_by_payer(_claims(t), t["encounters"], t["patients"]),
+    "revenue_by_department": lambda t: revenue.revenue_by_department(_claims(t), t["encounters"], t["departments"]),
     "outstanding_by_status": lambda t: revenue.outstanding_by_status(t["billing"]),
-    "monthly_revenue": lambda t: revenue.monthly_revenue(t["billing"], t["encounters"]),
+    "monthly_revenue": lambda t: revenue.monthly_revenue(_claims(t), t["encounters"]),
     "admissions_growth": lambda t: stays.admissions_growth(t["encounters"]),
-    "cumulative_revenue": lambda t: revenue.cumulative_revenue(t["billing"], t["encounters"]),
+    "cumulative_revenue": lambda t: revenue.cumulative_revenue(_claims(t), t["encounters"]),
     "los_percentiles": lambda t: stays.los_percentiles(t["encounters"], t["departments"]),
-    "spend_quartiles": lambda t: segments.spend_quartiles(t["billing"], t["encounters"]),
+    "spend_quartiles": lambda t: segments.spend_quartiles(_claims(t), t["encounters"]),
     "diagnosis_pareto": lambda t: segments.diagnosis_pareto(t["diagnoses"]),
 }
 
@@ -72,14 +85,14 @@ DEMO_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "age_bands_elapsed": lambda t: demographics.age_bands_elapsed(t["patients"]),
     "insurance_mix": lambda t: demographics.insurance_mix(t["patients"]),
     "los_by_department": lambda t: stays.los_by_department(t["encounters"], t["departments"], with_max=False),
-    "readmission_rate": lambda t: readmissions.readmission_rate(t["encounters"]),
+    "readmission_rate": lambda t: readmissions.readmission_rate(_flags(t)),
     "readmission_by_department": lambda t: readmissions.readmission_by_department(
-        t["encounters"], t["departments"]
+        _flags(t), t["departments"]
     ).drop("readmissions_30d"),
     "busiest_providers": lambda t: workload.busiest_providers(t["providers"], t["encounters"]),
     "financial_summary": lambda t: revenue.financial_summary(t["billing"]),
-    "payer_collection_summary": lambda t: revenue.payer_collection_summary(t["billing"], t["encounters"], t["patients"]),
-    "top_revenue_departments": lambda t: revenue.top_revenue_departments(t["billing"], t["encounters"], t["departments"]),
+    "payer_collection_summary": lambda t: revenue.payer_collection_summary(_claims(t), t["encounters"], t["patients"]),
+    "top_revenue_departments": lambda t: revenue.top_revenue_departments(_claims(t), t["encounters"], t["departments"]),
     "top_primary_diagnoses": lambda t: segments.top_primary_diagnoses(t["diagnoses"]),
     "los_percentiles_lower": lambda t: stays.los_percentiles_lower(t["encounters"], t["departments"]),
 }
@@ -87,11 +100,36 @@ DEMO_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 DEMO_TABLES = ("departments", "providers", "patients", "encounters", "diagnoses", "billing")
 
 
+_FLAG_USERS = {"readmission_flags", "readmission_rate", "readmission_by_department"}
+_CLAIM_USERS = {
+    "revenue_by_payer", "revenue_by_department", "monthly_revenue", "cumulative_revenue", "spend_quartiles",
+    "payer_collection_summary", "top_revenue_departments",
+}
+
+
+def with_shared_inputs(tables: Tables, location: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Add intermediates that two or more of ``names`` need, computed once and stored.
+
+    The readmission flags need a shuffle of every encounter row, and the
+    per-encounter claim sums one of every claim; storing them cuts each
+    analysis's lineage to a read of a compact table.
+    """
+    out = dict(tables)
+    if len(_FLAG_USERS & set(names)) > 1:
+        out["encounter_flags"] = store_table(
+            readmissions.flag_encounters(tables["encounters"]), f"{location}/_shared", "encounter_flags"
+        )
+    if len(_CLAIM_USERS & set(names)) > 1:
+        out["claims"] = store_table(revenue.claims_per_encounter(tables["billing"]), f"{location}/_shared", "claims")
+    return out
+
+
 def store_reports(
     tables: Tables, location: str, names: Sequence[str], analyses: Mapping[str, Callable[[Tables], DataFrame]] = ANALYSES
 ) -> DataFrame:
     """Compute and store each named analysis; return ``(report, rows)`` counted from storage."""
     spark: SparkSession = next(iter(tables.values())).sparkSession
+    tables = with_shared_inputs(tables, location, names)
     for name in names:
         store_table(analyses[name](tables), location, name)
     parts = [
