@@ -12,13 +12,15 @@ JOBS = [
     "department_throughput", "encounters_per_provider", "financial_summary", "revenue_by_payer",
     "revenue_by_department", "outstanding_by_status", "monthly_revenue", "cumulative_revenue", "spend_quartiles",
     "diagnosis_pareto", "top_primary_diagnoses", "department_scorecard", "audit_not_null", "audit_primary_keys",
-    "audit_foreign_keys", "audit_checks",
+    "audit_foreign_keys", "audit_checks", "readmission_by_age_band", "provider_readmission_rate",
+    "payer_monthly_collections",
 ]
 
 # Plans whose inputs are per patient or per encounter row must never gather them in one task.
 NO_SINGLE_PARTITION = [
     "readmission_rate", "readmission_by_department", "monthly_readmission_rate", "readmission_by_payer",
     "revenue_by_payer", "department_scorecard", "audit_primary_keys", "audit_foreign_keys",
+    "readmission_by_age_band", "provider_readmission_rate", "payer_monthly_collections",
 ]
 
 

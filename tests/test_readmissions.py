@@ -11,6 +11,8 @@ CASES = [
     (jobs.readmission_by_department, r.READMISSION_BY_DEPARTMENT_SQL, None),
     (jobs.monthly_readmission_rate, r.MONTHLY_READMISSION_RATE_SQL, 0),
     (jobs.readmission_by_payer, r.READMISSION_BY_PAYER_SQL, None),
+    (jobs.readmission_by_age_band, r.READMISSION_BY_AGE_BAND_SQL, 0),
+    (jobs.provider_readmission_rate, r.PROVIDER_READMISSION_RATE_SQL, 0),
 ]
 
 

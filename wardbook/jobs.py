@@ -59,6 +59,18 @@ def monthly_readmission_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readmissions.monthly_readmission_rate(_t(spark, tables_dir, "encounters"))
 
 
+def readmission_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-day readmission rate per age band of the patient."""
+    return readmissions.readmission_by_age_band(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients"))
+
+
+def provider_readmission_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-day readmission rate per attending provider (at least 50 discharges)."""
+    return readmissions.provider_readmission_rate(
+        _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "providers")
+    )
+
+
 def readmission_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-day readmission rate per payer of the patient."""
     return readmissions.readmission_by_payer(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients"))
@@ -198,6 +210,13 @@ def top_revenue_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payer_monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed, collected and collection rate per payer and admit month."""
+    return revenue.payer_monthly_collections(
+        _t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients")
+    )
+
+
 def outstanding_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpaid balance and share of claims per payment status."""
     return revenue.outstanding_by_status(_t(spark, tables_dir, "billing"))

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import month_start, pct
+from wardbook.functions.measures import completed_years, month_start, pct, person_name
 from wardbook.functions.sqltext import FLAGS_CTE, exact_ratio
 from wardbook.operators.sequence import READMISSION_DAYS, readmission_flags
 from wardbook.plans.common import by_department_name
+from wardbook.plans.demographics import AGE_BAND_LABELS, AS_OF, BAND_EDGES, age_band
 
 FLAG_COLUMNS = ["encounter_id", "patient_id", "department_id", "admit_date", "discharge_date"]
 FLAGGED_COLUMNS = FLAG_COLUMNS + ["next_admit_date", "days_to_next_admit", "readmitted"]
@@ -90,6 +91,37 @@ def monthly_readmission_rate(encounters: DataFrame, days: int = READMISSION_DAYS
     return _with_rate(_counts(flags, "month")).orderBy("month")
 
 
+def readmission_by_age_band(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Rate per age band of the patient (completed years on the reference date, as in
+    ``age_bands``).  Each matching patients row counts, as for payers."""
+    flags = _flags(encounters, days)
+    per_patient = _counts(flags, "patient_id")
+    banded = patients.select(
+        "patient_id", age_band(completed_years("birth_date", AS_OF), BAND_EDGES, AGE_BAND_LABELS).alias("age_band")
+    )
+    out = per_patient.join(banded, "patient_id").groupBy("age_band").agg(
+        F.sum("index_discharges").alias("index_discharges"), F.sum("readmissions_30d").alias("readmissions_30d")
+    )
+    return _with_rate(out).orderBy("age_band")
+
+
+def provider_readmission_rate(
+    encounters: DataFrame, providers: DataFrame, days: int = READMISSION_DAYS, min_discharges: int = 50
+) -> DataFrame:
+    """Rate per attending provider with at least ``min_discharges`` encounter rows, worst first.
+
+    The readmission belongs to the provider of the earlier stay; encounters
+    without a known provider count nowhere."""
+    flags = readmission_flags(encounters.select(*FLAG_COLUMNS, "provider_id"), days)
+    per_provider = _counts(flags.where(F.col("provider_id").isNotNull()), "provider_id")
+    named = per_provider.join(
+        providers.select("provider_id", person_name().alias("provider_name"), "specialty"), "provider_id"
+    ).where(F.col("index_discharges") >= min_discharges)
+    return _with_rate(named).select(
+        "provider_id", "provider_name", "specialty", "index_discharges", "readmissions_30d", "readmission_rate_pct"
+    ).orderBy(F.col("readmission_rate_pct").desc_nulls_last(), "provider_id")
+
+
 def readmission_by_payer(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Rate per payer of the patient.  A re-registered patient id matches every
     one of its patient rows, and each match counts."""
@@ -146,3 +178,25 @@ SELECT p.insurance_provider, count(*) AS index_discharges,
 FROM flags f JOIN patients p ON p.patient_id = f.patient_id
 GROUP BY p.insurance_provider ORDER BY readmission_rate_pct DESC
 """
+
+READMISSION_BY_AGE_BAND_SQL = f"""
+WITH {FLAGS_CTE}
+SELECT CASE WHEN 2024 - year(p.birth_date) < 18 THEN '0-17  (Pediatric)'
+            WHEN 2024 - year(p.birth_date) < 35 THEN '18-34 (Young adult)'
+            WHEN 2024 - year(p.birth_date) < 50 THEN '35-49 (Adult)'
+            WHEN 2024 - year(p.birth_date) < 65 THEN '50-64 (Older adult)' ELSE '65+   (Senior)' END AS age_band,
+       count(*) AS index_discharges, count(*) FILTER (WHERE readmitted) AS readmissions_30d,
+       {exact_ratio("count(*) FILTER (WHERE readmitted)", "count(*)", 2, 100)} AS readmission_rate_pct
+FROM flags f JOIN patients p ON p.patient_id = f.patient_id
+GROUP BY 1 ORDER BY 1
+"""
+
+PROVIDER_READMISSION_RATE_SQL = f"""
+WITH {FLAGS_CTE}
+SELECT v.provider_id, v.first_name || ' ' || v.last_name AS provider_name, v.specialty,
+       count(*) AS index_discharges, count(*) FILTER (WHERE readmitted) AS readmissions_30d,
+       {exact_ratio("count(*) FILTER (WHERE readmitted)", "count(*)", 2, 100)} AS readmission_rate_pct
+FROM flags f JOIN providers v ON v.provider_id = f.provider_id
+GROUP BY v.provider_id, v.first_name, v.last_name, v.specialty HAVING count(*) >= 50
+ORDER BY readmission_rate_pct DESC, v.provider_id
+"""
