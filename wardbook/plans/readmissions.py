@@ -92,7 +92,7 @@ def monthly_readmission_rate(encounters: DataFrame, days: int = READMISSION_DAYS
 
 
 def readmission_by_age_band(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Rate per age band of the patient (completed years on the reference date, as in
+    """Rate per age band of the patient (completed years on the as-of date, as in
     ``age_bands``).  Each matching patients row counts, as for payers."""
     flags = _flags(encounters, days)
     per_patient = _counts(flags, "patient_id")

@@ -8,6 +8,7 @@ a reader of the stored tables will see.  A failing analysis fails the job.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from wardbook.sources.tables import conform
 
 Tables = Mapping[str, DataFrame]
 
+# Independent result tables written at the same time.
+CONCURRENT_JOBS = 4
+
 
 def _pick(t: Tables, shared: str, raw: str) -> DataFrame:
     # A shared intermediate computed once per run, else the raw table.
@@ -130,8 +134,12 @@ def store_reports(
     """Compute and store each named analysis; return ``(report, rows)`` counted from storage."""
     spark: SparkSession = next(iter(tables.values())).sparkSession
     tables = with_shared_inputs(tables, location, names)
-    for name in names:
-        store_table(analyses[name](tables), location, name)
+    # The analyses are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while small result tables are written.  Any failure is re-raised.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(store_table, analyses[name](tables), location, name) for name in names]
+        for future in futures:
+            future.result()
     parts = [
         spark.read.parquet(table_path(location, name)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(i).alias("_order"), F.lit(name).alias("report"), "rows"
