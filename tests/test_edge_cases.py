@@ -136,3 +136,13 @@ def test_csv_load_rules(spark):
         f.write(good.replace("2024-01-03", "2024-02-30"))
     with pytest.raises(Exception):
         load_csv(spark, bad, "encounters").collect()
+
+
+def test_every_analysis_runs_on_empty_tables(spark):
+    from wardbook.plans.reports import ANALYSES, DEMO_REPORTS
+
+    t = tables(spark)
+    one_row = {"gender_split", "readmission_rate", "financial_summary"}
+    for name, analysis in {**ANALYSES, **DEMO_REPORTS}.items():
+        rows = analysis(t).collect()
+        assert len(rows) == (1 if name in one_row else 0), name

@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="wardbook-")
