@@ -146,3 +146,21 @@ def test_every_analysis_runs_on_empty_tables(spark):
     for name, analysis in {**ANALYSES, **DEMO_REPORTS}.items():
         rows = analysis(t).collect()
         assert len(rows) == (1 if name in one_row else 0), name
+
+
+def test_strict_load_raises_on_rejects(spark):
+    from wardbook.plans.loading import RejectedRows, load_hospital_model
+    from wardbook.sources.csv import write_csv
+
+    root = tempfile.mkdtemp(prefix="strict-")
+    t = tables(
+        spark,
+        departments=[(1, "A", "Inpatient", 1)],
+        patients=[(5, "Al", "Bo", "X", D(1990, 1, 1), "C", "ST", "Payer", D(2020, 1, 1))],
+    )
+    for name, df in t.items():
+        write_csv(df, f"{root}/csv/{name}")
+    clean = load_hospital_model(spark, f"{root}/csv", f"{root}/lenient").collect()
+    assert {r.table_name: (r.accepted_rows, r.rejected_rows) for r in clean}["patients"] == (0, 1)
+    with pytest.raises(RejectedRows):
+        load_hospital_model(spark, f"{root}/csv", f"{root}/strict", strict=True)
