@@ -19,7 +19,11 @@ def grand_total(df: DataFrame, column: str) -> Column:
 
 def with_share(df: DataFrame, count_col: str, name: str, places: int = 1) -> DataFrame:
     """Add ``name``: 100 x ``count_col`` / its sum over all rows, as a double."""
-    return df.withColumn(name, pct(F.col(count_col), grand_total(df, count_col), places).cast("double"))
+    # The total is attached once as a column so the subquery appears once in the plan.
+    with_total = df.withColumn("_grand_total", grand_total(df, count_col))
+    return with_total.withColumn(name, pct(F.col(count_col), F.col("_grand_total"), places).cast("double")).drop(
+        "_grand_total"
+    )
 
 
 def by_department_name(per_id: DataFrame, departments: DataFrame, sums: list[str], maxes: list[str] = ()) -> DataFrame:
