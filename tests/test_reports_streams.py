@@ -77,3 +77,21 @@ def test_run_all_results_equal_direct_analyses(spark, sf_small):
         stored = spark.read.parquet(f"{location}/{name}")
         direct = analysis(tables)
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
+
+
+def test_revenue_stream_resumes_without_double_counting(spark, sf_mid):
+    from wardbook.plans import revenue
+
+    staging = tempfile.mkdtemp(prefix="claims-")
+    files = _split_files(spark, sf_mid, "billing", f"{staging}/all", 3)
+    source = tempfile.mkdtemp(prefix="claim-arrivals-")
+    location = tempfile.mkdtemp(prefix="rev-stream-")
+    encounters = read_table(spark, sf_mid, "encounters")
+    shutil.copy(os.path.join(staging, "all", files[0]), source)
+    streams.monthly_revenue_stream(spark, source, encounters, location, files_per_batch=1).awaitTermination()
+    for f in files[1:]:
+        shutil.copy(os.path.join(staging, "all", f), source)
+    streams.monthly_revenue_stream(spark, source, encounters, location, files_per_batch=1).awaitTermination()
+    got = [tuple(r) for r in streams.stream_result(spark, location, ["month", "billed_revenue"]).collect()]
+    _, expected = duckdb_rows(sf_mid, revenue.MONTHLY_REVENUE_SQL)
+    assert got == [tuple(r) for r in expected]
