@@ -51,3 +51,14 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_layout_read_prunes_months(spark, sf_small, tmp_path):
     plan = _plan(jobs.write_layout(spark, sf_small, str(tmp_path)))
     assert "PartitionFilters" in plan and "admit_month" in plan
+
+
+def test_patient_window_sees_only_distinct_days(spark, sf_small):
+    # The only shuffle keyed by patient alone carries deduplicated (patient, day) pairs, never fact rows.
+    lines = _plan(jobs.readmission_rate(spark, sf_small)).splitlines()
+    patient_only = [i for i, line in enumerate(lines)
+                    if "Exchange hashpartitioning(patient_id" in line and "admit_date" not in line]
+    assert patient_only
+    for i in patient_only:
+        below = lines[i + 1]
+        assert "HashAggregate" in below and "functions=[]" in below, below
