@@ -27,8 +27,9 @@ def _col(c: ColumnOrName) -> Column:
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int = 1) -> Column:
     """``factor * numerator / denominator`` rounded half away from zero to ``places``.
 
-    Returns ``decimal(38, places)``; null when either side is null or the
-    denominator is zero (an empty group has no ratio).
+    Operands are integers or decimals with at most 4 decimal places (counts,
+    days, money).  Returns ``decimal(38, places)``; null when either side is
+    null or the denominator is zero (an empty group has no ratio).
     """
     num = _col(numerator)
     den = _col(denominator)
