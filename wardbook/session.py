@@ -38,18 +38,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     the session's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context is not None and context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if context is not None and context.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="wardbook-")
-        spark.sparkContext.setCheckpointDir(local)
+        context.setCheckpointDir(local)
         spark.conf.set("spark.checkpoint.dir", local)
         return local
     raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 
+def _context(spark: SparkSession):
+    # Sessions connected to a remote server have no local SparkContext.
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_location(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
