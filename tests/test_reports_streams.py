@@ -95,3 +95,24 @@ def test_revenue_stream_resumes_without_double_counting(spark, sf_mid):
     got = [tuple(r) for r in streams.stream_result(spark, location, ["month", "billed_revenue"]).collect()]
     _, expected = duckdb_rows(sf_mid, revenue.MONTHLY_REVENUE_SQL)
     assert got == [tuple(r) for r in expected]
+
+
+def test_running_stream_picks_up_new_files(spark, sf_small):
+    import time
+
+    staging = tempfile.mkdtemp(prefix="live-src-")
+    files = _split_files(spark, sf_small, "encounters", f"{staging}/all", 2)
+    source = tempfile.mkdtemp(prefix="live-arrivals-")
+    location = tempfile.mkdtemp(prefix="live-stream-")
+    shutil.copy(os.path.join(staging, "all", files[0]), source)
+    query = streams.monthly_admissions_stream(spark, source, location, every="1 second")
+    try:
+        query.processAllAvailable()
+        shutil.copy(os.path.join(staging, "all", files[1]), source)
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [tuple(r) for r in streams.stream_result(spark, location, ["month", "admissions"]).collect()]
+    _, expected = duckdb_rows(sf_small, stays.MONTHLY_ADMISSIONS_SQL)
+    assert got == [tuple(r) for r in expected]

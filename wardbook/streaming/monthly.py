@@ -36,20 +36,20 @@ def _source(spark: SparkSession, table: str, source: str, path_glob: str | None,
     return reader.parquet(source)
 
 
-def _publish(aggregated: DataFrame, location: str, name: str) -> StreamingQuery:
+def _publish(aggregated: DataFrame, location: str, every: str | None) -> StreamingQuery:
     result = table_path(location, "result")
 
     def write_complete(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    return (
+    writer = (
         aggregated.writeStream.outputMode("complete")
-        .queryName(f"{name}_{abs(hash(location)) % 10**8}")
         .option("checkpointLocation", table_path(location, "checkpoint"))
         .foreachBatch(write_complete)
-        .trigger(availableNow=True)
-        .start()
     )
+    # Either take in what is there and stop, or keep running, one batch per interval.
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def monthly_admissions_stream(
@@ -58,15 +58,18 @@ def monthly_admissions_stream(
     location: str,
     path_glob: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start counting encounter rows per admit month from the Parquet files in ``source``.
 
-    Processes what is available and stops; start it again later to take in new
-    files.  The result is at ``<location>/result``.
+    By default it processes what is available and stops; start it again later
+    to take in new files.  With ``every`` (for example ``"1 minute"``) it keeps
+    running and looks for new files at that interval.  The result is at
+    ``<location>/result``.
     """
     rows = _source(spark, "encounters", source, path_glob, files_per_batch)
     counts = rows.groupBy(month_start("admit_date").alias("month")).agg(F.count(F.lit(1)).alias("admissions"))
-    return _publish(counts, location, "monthly_admissions")
+    return _publish(counts, location, every)
 
 
 def monthly_revenue_stream(
@@ -76,13 +79,15 @@ def monthly_revenue_stream(
     location: str,
     path_glob: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start summing arriving claims (Parquet files in ``source``) per admit month.
 
     Every claim matches every encounter row with its id.  The encounter table
     is reduced once to ``(encounter_id, month, rows)`` and stored, so each
     micro-batch joins against a compact, stored lookup instead of re-deriving
-    it; the row count multiplies the charge as the pairs would.
+    it; the row count multiplies the charge as the pairs would.  ``every``
+    keeps the query running as in ``monthly_admissions_stream``.
     """
     lookup = encounters.groupBy("encounter_id", month_start("admit_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows")
@@ -93,7 +98,7 @@ def monthly_revenue_stream(
     sums = pairs.groupBy("month").agg(
         F.sum(F.col("total_charge") * F.col("rows")).cast(MONEY_SUM).alias("billed_revenue")
     )
-    return _publish(sums, location, "monthly_revenue")
+    return _publish(sums, location, every)
 
 
 def stream_result(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
