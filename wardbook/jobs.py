@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.plans import (
     demographics,
@@ -245,7 +246,9 @@ def patient_spend(spark: SparkSession, tables_dir: str, location: str | None = N
     """Per-patient lifetime charges and spend quartile, stored as a table and read back."""
     location = location or run_location(spark, "patient_spend")
     table = segments.patient_spend(_t(spark, tables_dir, "billing"), _t(spark, tables_dir, "encounters"))
-    return store_table(table, location, "patient_spend")
+    # One folder per quartile: segment work reads a quartile without the others.
+    stored = store_table(table, location, "patient_spend", partition_by=["spend_quartile"])
+    return stored.select(*table.columns)
 
 
 def diagnosis_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +270,10 @@ def encounter_facts(spark: SparkSession, tables_dir: str, location: str | None =
     table = facts.encounter_facts(
         _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"), _t(spark, tables_dir, "billing")
     )
-    return store_table(table, location, "encounter_facts")
+    # One folder per admit month, so month-bounded reporting prunes the rest.
+    by_month = table.withColumn("admit_month", F.date_format("admit_date", "yyyy-MM"))
+    stored = store_table(by_month, location, "encounter_facts", partition_by=["admit_month"])
+    return stored.select(*table.columns)
 
 
 def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ def table_path(location: str, name: str) -> str:
 
 def store_table(df: DataFrame, location: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the table ``name`` under ``location``, replacing it, and read it back."""
+    if partition_by:
+        # Rows of one folder value are brought together (few files per folder),
+        # and adaptive execution splits a large value into several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
