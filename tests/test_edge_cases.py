@@ -164,3 +164,17 @@ def test_strict_load_raises_on_rejects(spark):
     assert {r.table_name: (r.accepted_rows, r.rejected_rows) for r in clean}["patients"] == (0, 1)
     with pytest.raises(RejectedRows):
         load_hospital_model(spark, f"{root}/csv", f"{root}/strict", strict=True)
+
+
+def test_csv_booleans(spark):
+    folder = tempfile.mkdtemp(prefix="csv-bool-")
+    with open(f"{folder}/part-0.csv", "w", newline="") as f:
+        f.write("diagnosis_id,encounter_id,icd10_code,diagnosis_description,is_primary\r\n"
+                "1,1,A00.0,x,True\r\n2,1,A00.0,y,f\r\n3,1,A00.0,z,\r\n")
+    rows = load_csv(spark, folder, "diagnoses").orderBy("diagnosis_id").collect()
+    assert [r.is_primary for r in rows] == [True, False, None]
+    bad = tempfile.mkdtemp(prefix="csv-bool-")
+    with open(f"{bad}/part-0.csv", "w", newline="") as f:
+        f.write("diagnosis_id,encounter_id,icd10_code,diagnosis_description,is_primary\r\n1,1,A00.0,x,maybe\r\n")
+    with pytest.raises(Exception):
+        load_csv(spark, bad, "diagnoses").collect()
