@@ -1,4 +1,7 @@
-"""Small model tables built from literal rows, every other table empty."""
+"""Small model tables built from literal rows, every other table empty.
+
+The rows passed in by the tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

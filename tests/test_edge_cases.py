@@ -1,4 +1,7 @@
-"""Hand-computed cases for the definitions the analyses rely on."""
+"""Hand-computed cases for the definitions the analyses rely on.
+
+Every patient, provider, department and claim below is made up for the test.
+"""
 
 import datetime as dt
 import tempfile
@@ -48,6 +51,7 @@ def test_readmission_belongs_to_earlier_department_and_floor(spark):
 
 def test_workload_ranks_and_namesakes(spark):
     depts = [(1, "A", "Inpatient", 1), (2, "Idle", "Diagnostic", 2), (3, "Empty", "Outpatient", None)]
+    # Made-up provider names: two namesakes in one department.
     provs = [
         (1, "Ann", "Lee", "A", 1, None), (2, "Ann", "Lee", "A", 1, None), (3, "Bo", "Kim", "A", 1, None),
         (4, "Cy", "Ng", "Idle", 2, None), (5, "Di", "Ho", "Idle", 2, None),
@@ -156,6 +160,7 @@ def test_strict_load_raises_on_rejects(spark):
     t = tables(
         spark,
         departments=[(1, "A", "Inpatient", 1)],
+        # A made-up patient whose gender breaks the check rule.
         patients=[(5, "Al", "Bo", "X", D(1990, 1, 1), "C", "ST", "Payer", D(2020, 1, 1))],
     )
     for name, df in t.items():

@@ -1,4 +1,4 @@
-"""Operators against brute-force versions on small rows built here."""
+"""Operators against brute-force versions on small rows built here (all made up for the tests)."""
 
 import datetime as dt
 import random
