@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Distinct words whose ids a worker remembers, and the longest word (bytes) that it remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 REMEMBERED_BYTES = 64
 
 
@@ -44,6 +44,11 @@ class Vocabulary:
         self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self._follows: dict[tuple[bytes, bytes], bool] = {}
+        #: Tokens that merging their own bytes ends in.
+        self.reachable = {token for token in ranks if len(token) == 1 or self.parts(token)}
+        self._by_rank = np.full(max(self.tokens, default=-1) + 1, b"", dtype=object)
+        for rank, token in self.tokens.items():
+            self._by_rank[rank] = token
 
     @classmethod
     def from_rank_file(cls, content: bytes) -> Vocabulary:
@@ -64,10 +69,6 @@ class Vocabulary:
             self._parts[token] = (pieces[0], pieces[1]) if len(pieces) == 2 else None
         return self._parts[token]
 
-    def reachable(self, token: bytes) -> bool:
-        """Whether merging the token's own bytes ends in the token."""
-        return len(token) == 1 or self.parts(token) is not None
-
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """Pieces that stand at the left (0) or right (1) edge of ``token`` while it is merged, each with the
         rank of the merge that uses it up."""
@@ -102,13 +103,35 @@ class Vocabulary:
         return known
 
     def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one match of the split pattern."""
+        """Token ids of one match of the split pattern.
+
+        A short piece stores the last tokens only of the prefixes that the search comes by.
+        """
         if piece in self.ranks:
             return [self.ranks[piece]]
-        return PrefixEncoding(self, piece).ids()
+        if len(piece) > REMEMBERED_BYTES:
+            return PrefixEncoding(self, piece).ids()
+        last: dict[int, bytes] = {}
+        reachable, may_follow = self.reachable, self.may_follow
+
+        def last_token(end: int) -> bytes:
+            for start in range(end):
+                token = piece[start:end]
+                if token in reachable and (not start or may_follow(last.get(start) or last_token(start), token)):
+                    last[end] = token
+                    return token
+            raise ValueError("the vocabulary lacks single bytes")
+
+        end, found = len(piece), []
+        while end:
+            token = last.get(end) or last_token(end)
+            found.append(self.ranks[token])
+            end -= len(token)
+        return found[::-1]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        return b"".join(self._by_rank[ids])
 
 
 class PrefixEncoding:
@@ -124,7 +147,7 @@ class PrefixEncoding:
         v, text = self.vocabulary, self.text
         for start in range(max(0, end - v.longest), end):
             token = text[start:end]
-            if token in v.ranks and v.reachable(token) and (not start or v.may_follow(self.last[start], token)):
+            if token in v.reachable and (not start or v.may_follow(self.last[start], token)):
                 return token
         raise ValueError("the vocabulary lacks single bytes")
 
@@ -202,12 +225,11 @@ def encode_texts(df: DataFrame, id_column: str, text_column: str, rank_file: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed, split = _packed(ranks.value), regex.compile(SPLIT_PATTERN)
-        token = packed.vocabulary.tokens.__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [b"".join(map(packed.__getitem__, split.findall(t or ""))) for t in part["text"].to_pylist()]
-                decoded = [b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids]
+                decoded = [packed.vocabulary.decode(np.frombuffer(x, "<u4")) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["id", "ids", "decoded"]
                 )
