@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.common import read, slices, stored
@@ -306,6 +306,13 @@ def remove_repeats(df: DataFrame, id_column: str, text_column: str = "text") ->
     return texts.join(spans, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
+def valid_text(kept: Column) -> Column:
+    """Kept bytes as text, without the pieces of characters that a cut went through."""
+    # Bytes that are no valid character decode to the replacement character.
+    text = kept.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every text of ``documents`` without strings of 200 bytes that occur more than once."""
     return remove_repeats(read(spark, tables_dir, "documents"), "doc_id").select(
