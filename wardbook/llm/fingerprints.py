@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.llm.common import read, stored
+from wardbook.llm.common import broadcast_if_small, read, stored
 from wardbook.operators.ordering import global_positions
 
 #: Slots that terms are counted in.
@@ -31,6 +31,8 @@ MOST_SHARE = 0.05
 PARTS = 16
 #: Documents are put in order in ranges of so many ids.
 ID_RANGE = 512
+#: The first ids of all ranges are broadcast up to so many ranges.
+BROADCAST_RANGES = 1_000_000
 
 
 def terms(text: Column) -> Column:
@@ -115,8 +117,9 @@ def with_next(documents: DataFrame, columns: list[str], id_column: str = "doc_id
     following = placed.select(
         F.col("_ids").alias("_to"), F.pmod(F.col("position") + 1, F.col("row_count")).alias("position")
     )
-    sent = following.join(placed.select("position", "_first"), "position").select("_first", "_to")
-    guests = rows.join(sent, F.col(id_column) == F.col("_first")).drop("_ids", "_first")
+    sent = stored(following.join(placed.select("position", "_first"), "position").select("_first", "_to"), "id-ranges")
+    # One row per range of ids; where that is few, no text is shuffled for it.
+    guests = rows.join(broadcast_if_small(sent, BROADCAST_RANGES), F.col(id_column) == F.col("_first")).drop("_ids", "_first")
     together = rows.withColumn("_guest", F.lit(False)).unionByName(
         guests.withColumnRenamed("_to", "_ids").withColumn("_guest", F.lit(True))
     )
