@@ -160,10 +160,10 @@ class Suffixes:
 
     def repeated(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Those of ``at`` whose string stands at another place of the same group too, compared byte by byte."""
+        # The eight bytes from each place on as one number.
+        eight = np.ndarray(max(len(self.data) - 7, 0), ">u8", np.ascontiguousarray(self.data), strides=(1,))
         # Strings that differ in their first bytes need no further comparison.
-        head = np.zeros(len(at), _U)
-        for i in range(8):
-            head = (head << _U(8)) | self.data[at + i].astype(_U)
+        head = eight[at].astype(_U)
         order = np.lexsort((head, group))
         at, group, head = at[order], group[order], head[order]
         tied = np.cumsum(np.concatenate([[True], (group[1:] != group[:-1]) | (head[1:] != head[:-1])])[: len(at)])
@@ -171,8 +171,8 @@ class Suffixes:
         pairs = np.flatnonzero(tied[1:] == tied[:-1])
         pairs = pairs[self.common(at[pairs], at[pairs + 1]) >= LENGTH]
         sure = np.ones(len(pairs), bool)
-        for i in range(LENGTH):
-            sure &= self.data[at[pairs] + i] == self.data[at[pairs + 1] + i]
+        for i in range(0, LENGTH, 8):
+            sure &= eight[at[pairs] + i] == eight[at[pairs + 1] + i]
         return np.unique(at[np.concatenate([pairs[sure], pairs[sure] + 1])])
 
 
@@ -239,9 +239,9 @@ def repeated_spans(df: DataFrame, id_column: str = "id", bytes_column: str = "by
 
     ``id_column`` must be unique; rows with a null id or null bytes have no spans.
     """
-    texts = df.select(F.col(id_column).alias("id"), F.col(bytes_column).alias("bytes"))
+    texts = df.select(F.col(id_column).alias("id"), F.col(bytes_column).alias("bytes")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    long_enough = texts.where(F.col("id").isNotNull() & (F.octet_length("bytes") >= LENGTH))
+    long_enough = texts.where(F.octet_length("bytes") >= LENGTH)
     found = stored(
         long_enough.mapInArrow(
             _scan, f"id {kind}, start long, stop long, piece long, content long, again boolean"
@@ -276,11 +276,13 @@ def remove_repeats(df: DataFrame, id_column: str, text_column: str = "text") ->
     """``id_column``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary: the other bytes) for every row.
 
     Texts count as UTF-8, null as empty; strings do not cross texts and are judged on the input.  Ids must be
-    unique and not null.  Other columns of ``df`` are not read.
+    unique; a text with a null id is returned whole.  Other columns of ``df`` are not read.
     """
     texts = df.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("bytes"))
     kind = texts.schema["id"].dataType.simpleString()
-    spans = repeated_spans(texts).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # The same rows here and for the segments, so that Spark shuffles the texts once.
+    known = texts.where("id is not null")
+    spans = repeated_spans(known).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
@@ -303,7 +305,9 @@ def remove_repeats(df: DataFrame, id_column: str, text_column: str = "text") ->
             )
 
     schema = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    nameless = texts.where("id is null").withColumn("spans", F.lit(None).cast("array<struct<start: long, stop: long>>"))
+    joined = known.join(spans, "id", "left").unionByName(nameless)
+    return joined.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
 def valid_text(kept: Column) -> Column:
