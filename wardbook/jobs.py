@@ -73,6 +73,16 @@ def provider_readmission_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def readmission_by_admission_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-day readmission rate per admission type of the earlier stay."""
+    return readmissions.readmission_by_admission_type(_t(spark, tables_dir, "encounters"))
+
+
+def disposition_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-day readmission rate and mean stay per discharge disposition."""
+    return readmissions.disposition_outcomes(_t(spark, tables_dir, "encounters"))
+
+
 def readmission_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-day readmission rate per payer of the patient."""
     return readmissions.readmission_by_payer(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "patients"))
@@ -169,6 +179,13 @@ def department_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.department_throughput(_t(spark, tables_dir, "departments"), _t(spark, tables_dir, "encounters"))
 
 
+def procedure_volume_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedures per treating department and month."""
+    return workload.procedure_volume_by_department(
+        _t(spark, tables_dir, "procedures"), _t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments")
+    )
+
+
 def encounters_per_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters per provider for each staffed home department."""
     return workload.encounters_per_provider(
@@ -325,7 +342,8 @@ def validated_readmission_by_department(
 ) -> DataFrame:
     """30-day readmission rate per department on the accepted rows only."""
     location = location or run_location(spark, "validated_readmission")
-    accepted, _ = loading.store_validated(read_model(spark, tables_dir), location)
+    needed = ("departments", "providers", "patients", "encounters")
+    accepted, _ = loading.store_validated(read_model(spark, tables_dir, needed), location)
     return readmissions.readmission_by_department(accepted["encounters"], accepted["departments"])
 
 
@@ -361,7 +379,7 @@ def export_csv(spark: SparkSession, tables_dir: str, location: str | None = None
 
 def _family(spark: SparkSession, tables_dir: str, family: str, location: str | None) -> DataFrame:
     location = location or run_location(spark, f"{family}_report")
-    return reports.family_report(read_model(spark, tables_dir), location, family)
+    return reports.family_report(read_model(spark, tables_dir, reports.FAMILY_TABLES[family]), location, family)
 
 
 def demographics_report(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -403,10 +421,15 @@ def run_all_analyses(spark: SparkSession, tables_dir: str, location: str | None
 # --- streams ------------------------------------------------------------------------------
 
 
+def _stream_source(tables_dir: str, table: str) -> str:
+    # A stream reads folders; as a pattern, the path finds a table kept as one file as well.
+    return f"{tables_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def admissions_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Monthly admissions fed by the encounters files as a stream; the final result."""
     location = location or run_location(spark, "admissions_stream")
-    query = streams.monthly_admissions_stream(spark, tables_dir, location, path_glob="encounters.parquet")
+    query = streams.monthly_admissions_stream(spark, _stream_source(tables_dir, "encounters"), location)
     query.awaitTermination()
     return streams.stream_result(spark, location, ["month", "admissions"])
 
@@ -415,7 +438,7 @@ def revenue_stream(spark: SparkSession, tables_dir: str, location: str | None =
     """Monthly billed revenue fed by the billing files as a stream; the final result."""
     location = location or run_location(spark, "revenue_stream")
     query = streams.monthly_revenue_stream(
-        spark, tables_dir, _t(spark, tables_dir, "encounters"), location, path_glob="billing.parquet"
+        spark, _stream_source(tables_dir, "billing"), _t(spark, tables_dir, "encounters"), location
     )
     query.awaitTermination()
     return streams.stream_result(spark, location, ["month", "billed_revenue"])

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 READMISSION_DAYS = 30
 
 
-def next_admission(encounters: DataFrame) -> DataFrame:
-    """Add ``next_admit_date`` (null for the patient's last row) to every row."""
+def next_admission(encounters: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``next_admit_date`` (null for the patient's last row) to every row.  Rows alike in patient, dates and
+    encounter id are ordered by the columns ``ties``."""
     day = Window.partitionBy("patient_id", "admit_date").orderBy(
-        F.col("encounter_id").asc_nulls_last(), F.col("discharge_date").asc_nulls_last()
+        F.col("encounter_id").asc_nulls_last(), F.col("discharge_date").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]
     )
     ranked = encounters.withColumn("_last_of_day", F.lead(F.lit(1)).over(day).isNull())
     patient_days = Window.partitionBy("patient_id").orderBy("admit_date")
@@ -49,14 +50,16 @@ def next_admission(encounters: DataFrame) -> DataFrame:
     )
 
 
-def readmission_flags(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def readmission_flags(
+    encounters: DataFrame, days: int = READMISSION_DAYS, ties: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``next_admit_date``, ``days_to_next_admit`` and ``readmitted``.
 
     ``readmitted`` is true when a next admission exists, the discharge date is
     known and the next admission comes at most ``days`` days after discharge;
     there is no lower bound, so overlapping stays count.
     """
-    with_next = next_admission(encounters)
+    with_next = next_admission(encounters, ties)
     gap = F.datediff("next_admit_date", "discharge_date")
     return with_next.withColumn("days_to_next_admit", gap).withColumn(
         "readmitted", F.coalesce(gap <= F.lit(days), F.lit(False))

@@ -10,10 +10,12 @@ attribution comes afterwards and belongs to the earlier row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.measures import completed_years, month_start, pct, person_name
+from wardbook.functions.measures import completed_years, los_days, month_start, pct, person_name, ratio
 from wardbook.functions.sqltext import FLAGS_CTE, exact_ratio
 from wardbook.operators.sequence import READMISSION_DAYS, readmission_flags
 from wardbook.plans.common import by_department_name
@@ -23,19 +25,28 @@ FLAG_COLUMNS = ["encounter_id", "patient_id", "department_id", "admit_date", "di
 FLAGGED_COLUMNS = FLAG_COLUMNS + ["next_admit_date", "days_to_next_admit", "readmitted"]
 
 
+@dataclass(frozen=True)
+class FlaggedEncounters:
+    """Stored result of :func:`flag_encounters`, with the window it was made for."""
+
+    rows: DataFrame
+    days: int = READMISSION_DAYS
+
+
 def flag_encounters(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Every encounter row with its next admission, gap and readmission flag.
 
-    Store this once and pass it in place of ``encounters`` to the functions
+    Store this once and pass it as ``FlaggedEncounters`` in place of ``encounters`` to the functions
     below to run the per-patient ordering once for several analyses.
     """
     return readmission_flags(encounters.select(*FLAG_COLUMNS), days).select(*FLAGGED_COLUMNS)
 
 
-def _flags(encounters: DataFrame, days: int) -> DataFrame:
-    # Rows that already carry 30-day flags are used as they are.
-    if days == READMISSION_DAYS and set(FLAGGED_COLUMNS) <= set(encounters.columns):
-        return encounters
+def _flags(encounters: DataFrame | FlaggedEncounters, days: int) -> DataFrame:
+    if isinstance(encounters, FlaggedEncounters):
+        if encounters.days != days:
+            raise ValueError(f"flags for {encounters.days} days cannot serve an analysis of {days} days")
+        return encounters.rows
     return flag_encounters(encounters, days)
 
 
@@ -122,6 +133,31 @@ def provider_readmission_rate(
     ).orderBy(F.col("readmission_rate_pct").desc_nulls_last(), "provider_id")
 
 
+def readmission_by_admission_type(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Rate per admission type of the earlier stay, exactly as spelled, worst first."""
+    flags = readmission_flags(encounters.select(*FLAG_COLUMNS, "admission_type"), days, ("admission_type",))
+    return _with_rate(_counts(flags, "admission_type")).orderBy(
+        F.col("readmission_rate_pct").desc_nulls_last(), F.col("admission_type").asc_nulls_last()
+    )
+
+
+def disposition_outcomes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Rate and mean stay in days (2 places, ended stays only) per discharge disposition, worst rate first."""
+    column = "discharge_disposition"
+    flags = readmission_flags(encounters.select(*FLAG_COLUMNS, column), days, (column,))
+    stay = los_days()
+    stays = flags.groupBy(column).agg(
+        F.count(F.lit(1)).alias("index_discharges"),
+        F.count_if(F.col("readmitted")).alias("readmissions_30d"),
+        F.sum(stay).alias("_days"),
+        F.count(stay).alias("_stays"),
+    )
+    mean = ratio(F.col("_days"), F.col("_stays"), 2).cast("double")
+    return _with_rate(stays).withColumn("avg_los_days", mean).drop("_days", "_stays").orderBy(
+        F.col("readmission_rate_pct").desc_nulls_last(), F.col(column).asc_nulls_last()
+    )
+
+
 def readmission_by_payer(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Rate per payer of the patient.  A re-registered patient id matches every
     one of its patient rows, and each match counts."""

@@ -83,6 +83,16 @@ FAMILIES: dict[str, tuple[str, ...]] = {
     "cohorts_windows": ("admissions_growth", "cumulative_revenue", "los_percentiles", "spend_quartiles", "diagnosis_pareto"),
 }
 
+# The tables that each family reads.
+FAMILY_TABLES: dict[str, tuple[str, ...]] = {
+    "demographics": ("patients",),
+    "admissions_los": ("encounters", "departments"),
+    "readmissions": ("encounters", "departments"),
+    "provider_performance": ("providers", "departments", "encounters"),
+    "revenue_billing": ("billing", "encounters", "patients", "departments"),
+    "cohorts_windows": ("encounters", "billing", "departments", "diagnoses"),
+}
+
 # The short reports of the zero-setup demo, computed on CSV exports read as text.
 DEMO_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "gender_split": lambda t: demographics.gender_split(t["patients"]),
@@ -120,11 +130,13 @@ def with_shared_inputs(tables: Tables, location: str, names: Sequence[str]) -> d
     """
     out = dict(tables)
     if len(_FLAG_USERS & set(names)) > 1:
-        out["encounter_flags"] = store_table(
-            readmissions.flag_encounters(tables["encounters"]), f"{location}/_shared", "encounter_flags"
+        flags = readmissions.flag_encounters(tables["encounters"])
+        out["encounter_flags"] = readmissions.FlaggedEncounters(
+            store_table(flags, f"{location}/_shared", "encounter_flags")
         )
     if len(_CLAIM_USERS & set(names)) > 1:
-        out["claims"] = store_table(revenue.claims_per_encounter(tables["billing"]), f"{location}/_shared", "claims")
+        claims = revenue.claims_per_encounter(tables["billing"])
+        out["claims"] = revenue.ClaimSums(store_table(claims, f"{location}/_shared", "claims"))
     return out
 
 
@@ -137,7 +149,7 @@ def store_reports(
     # The analyses are independent Spark jobs; submitting a few at once keeps the
     # cluster busy while small result tables are written.  Any failure is re-raised.
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(store_table, analyses[name](tables), location, name) for name in names]
+        futures = [pool.submit(lambda n: store_table(analyses[n](tables), location, n), name) for name in names]
         for future in futures:
             future.result()
     parts = [

@@ -21,12 +21,13 @@ def store_table(df: DataFrame, location: str, name: str, partition_by: list[str]
         # Rows of one folder value are brought together (few files per folder),
         # and adaptive execution splits a large value into several tasks.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    # Static: replacing a partitioned table drops the partitions that the new rows lack, whatever the session's mode.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(location, name)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_stored(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -27,10 +27,8 @@ from wardbook.schema import SCHEMAS
 from wardbook.sources.store import store_table, table_path
 
 
-def _source(spark: SparkSession, table: str, source: str, path_glob: str | None, files_per_batch: int | None):
+def _source(spark: SparkSession, table: str, source: str, files_per_batch: int | None):
     reader = spark.readStream.schema(SCHEMAS[table])
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(source)
@@ -56,18 +54,18 @@ def monthly_admissions_stream(
     spark: SparkSession,
     source: str,
     location: str,
-    path_glob: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start counting encounter rows per admit month from the Parquet files in ``source``.
 
+    ``source`` is a folder, or a pattern such as ``/data/{encounters.parquet}`` that also matches a table kept as one file.
     By default it processes what is available and stops; start it again later
     to take in new files.  With ``every`` (for example ``"1 minute"``) it keeps
     running and looks for new files at that interval.  The result is at
     ``<location>/result``.
     """
-    rows = _source(spark, "encounters", source, path_glob, files_per_batch)
+    rows = _source(spark, "encounters", source, files_per_batch)
     counts = rows.groupBy(month_start("admit_date").alias("month")).agg(F.count(F.lit(1)).alias("admissions"))
     return _publish(counts, location, every)
 
@@ -77,7 +75,6 @@ def monthly_revenue_stream(
     source: str,
     encounters: DataFrame,
     location: str,
-    path_glob: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -93,7 +90,7 @@ def monthly_revenue_stream(
         F.count(F.lit(1)).alias("rows")
     )
     lookup = store_table(lookup, location, "lookup")
-    claims = _source(spark, "billing", source, path_glob, files_per_batch).select("encounter_id", "total_charge")
+    claims = _source(spark, "billing", source, files_per_batch).select("encounter_id", "total_charge")
     pairs = claims.join(lookup, "encounter_id")
     sums = pairs.groupBy("month").agg(
         F.sum(F.col("total_charge") * F.col("rows")).cast(MONEY_SUM).alias("billed_revenue")
