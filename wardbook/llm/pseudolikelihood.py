@@ -37,7 +37,10 @@ BATCH = 512
 STEP = 0.02
 #: Networks averaged by one task at a time, and words scored at a time.
 AVERAGED = 64
-SCORED = 1 << 15
+SCORED = 1 << 12
+#: Logits stay under this, so that their exponentials add up in single precision.
+HIGHEST = np.float32(60)
+_ONES = np.ones((WIDE, 1), np.float32)
 
 
 class Ids(dict):
@@ -51,7 +54,7 @@ class Ids(dict):
         return shared
 
     def of(self, text: str | None) -> list[int]:
-        return [self[w] for w in TOKEN.findall((text or "").lower())]
+        return list(map(self.__getitem__, TOKEN.findall((text or "").lower())))
 
 
 class Network:
@@ -93,10 +96,10 @@ class Network:
             (hidden @ p["classes"] + p["class_bias"], kind),
             (shifted @ p["members"] + p["member_bias"][kind], member),
         ):
-            logits -= logits.max(1, keepdims=True)
+            np.minimum(logits, HIGHEST, out=logits)
             own = logits[np.arange(len(word)), hit]
             np.exp(logits, out=logits)
-            sums = logits.sum(1, keepdims=True)
+            sums = logits @ _ONES
             total += own - np.log(sums[:, 0])
             odds += [logits, sums]
         return total, hidden, shifted, *odds
