@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.plans import (
+    care,
     demographics,
     facts,
+    labels,
     loading,
     quality,
     readmissions,
     reports,
     revenue,
+    risk,
     segments,
     stays,
     workload,
@@ -300,6 +303,29 @@ def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- care over time -------------------------------------------------------------------
+
+
+def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays of a patient that follow one another within 30 days, joined into episodes with their charges."""
+    return care.care_episodes(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "billing"))
+
+
+def bed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beds in use per department and night over 2023 and 2024."""
+    return care.bed_occupancy(_t(spark, tables_dir, "encounters"), _t(spark, tables_dir, "departments"))
+
+
+def prescribing_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medications prescribed for each primary diagnosis, with the share of its encounters."""
+    return care.prescribing_by_diagnosis(_t(spark, tables_dir, "diagnoses"), _t(spark, tables_dir, "prescriptions"))
+
+
+def readmission_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a return within 30 days for each discharge of July to December 2024, learned from earlier ones."""
+    return risk.readmission_risk(_t(spark, tables_dir, "encounters"))
+
+
 # --- integrity ------------------------------------------------------------------------
 
 
@@ -347,6 +373,12 @@ def validated_readmission_by_department(
     return readmissions.readmission_by_department(accepted["encounters"], accepted["departments"])
 
 
+def standard_labels(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the tables with one spelling per label; returns every spelling found with its label."""
+    location = location or run_location(spark, "standard_labels")
+    return labels.store_standard_labels(read_model(spark, tables_dir, labels.LABEL_COLUMNS), location)
+
+
 # --- storage ----------------------------------------------------------------------------
 
 
