@@ -224,6 +224,14 @@ def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark, odd):
     assert pseudolikelihood.score_texts(odd, known, network, "doc_id").count() == 10
 
 
+def test_pseudo_likelihood_learns_every_word(spark):
+    # Each word keeps its place modulo eight, so a network that skips places never learns some of them.
+    text = " ".join("one two three four five six seven eight".split() * 250)
+    df = spark.createDataFrame([(i, text) for i in range(60)], "doc_id long, text string").repartition(1)
+    known, network = pseudolikelihood.fit(df)
+    assert pseudolikelihood.score_texts(df, known, network, "doc_id").agg(F.min("score")).first()[0] > -0.5
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
     spark.createDataFrame([(7, 1, 0), (9, 1, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     odd.select(*corpus_pipeline.COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")

@@ -4,9 +4,8 @@ The network predicts every word of a text from the two words on either side of i
 A document's score is the sum of the log-probabilities of its words, each given its
 surroundings.  Text like the rest of the corpus scores high, and noise scores low.
 
-The vocabulary is counted over all documents.  Every task trains the network on a fixed
-share of the words of its own documents, so what is learned from grows with the
-corpus.  The networks are then averaged.
+The vocabulary is counted over all documents.  Every task trains the network on all words
+of its own documents, and the networks are then averaged.
 """
 
 from __future__ import annotations
@@ -31,8 +30,7 @@ OWN_IDS = 3_072
 EDGE = 0
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
-#: One word in so many is trained on, in batches, each with a step of this size.
-TRAIN_ONE_IN = 8
+#: Words are trained on in batches, each with a step of this size.
 BATCH = 512
 STEP = 0.02
 #: Networks averaged by one task at a time, and words scored at a time.
@@ -151,7 +149,7 @@ def vocabulary(texts: DataFrame) -> tuple[dict[str, int], np.ndarray]:
 
 
 def fit(texts: DataFrame) -> tuple[dict[str, int], Network]:
-    """Train on a fixed share of all words of ``texts`` (column ``text``): one network per task, averaged."""
+    """Train on every word of ``texts`` (column ``text``): one network per task, averaged."""
     known, counts = vocabulary(texts)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +158,10 @@ def fit(texts: DataFrame) -> tuple[dict[str, int], Network]:
             for start in range(0, batch.num_rows, 64):
                 around, word = surroundings([ids.of(t.as_py()) for t in batch["text"].slice(start, 64)])
                 # Words far apart, so that a batch holds many texts.
-                chosen = np.arange(turn % TRAIN_ONE_IN, len(word), TRAIN_ONE_IN)
-                chosen, turn = np.random.default_rng(turn).permutation(chosen), turn + 1
-                for at in range(0, len(chosen), BATCH):
-                    network.train(around[chosen[at : at + BATCH]], word[chosen[at : at + BATCH]])
-                seen += len(chosen)
+                order, turn = np.random.default_rng(turn).permutation(len(word)), turn + 1
+                for at in range(0, len(order), BATCH):
+                    network.train(around[order[at : at + BATCH]], word[order[at : at + BATCH]])
+                seen += len(order)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([network.pack()])], ["seen", "weights"])
 
