@@ -232,6 +232,19 @@ def test_pseudo_likelihood_learns_every_word(spark):
     assert pseudolikelihood.score_texts(df, known, network, "doc_id").agg(F.min("score")).first()[0] > -0.5
 
 
+def test_pseudo_likelihood_tells_rare_words_from_nonsense(spark):
+    # Made-up words, more than there are units; all end alike.
+    parts = [a + b for a in "bdfglmnr" for b in "aeio"]
+    words = [a + b + c + "ing" for a in parts for b in parts for c in parts[:8]]
+    random.Random(6).shuffle(words)
+    df = spark.createDataFrame([(i, " ".join(words[i::40])) for i in range(40)], "doc_id long, text string")
+    known, network = pseudolikelihood.fit(df.repartition(1))
+    rare = [w for w in words if w not in known][:30]
+    new = spark.createDataFrame([(1, " ".join(rare)), (2, " ".join("xq" + w[2:4] + "zk" + "ing" for w in rare))], "doc_id long, text string")
+    score = rows_of(pseudolikelihood.score_texts(new, known, network, "doc_id"), "n_words", "score")
+    assert score[1][0] == score[2][0] == 30 and score[1][1] > score[2][1] + 3
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
     spark.createDataFrame([(7, 1, 0), (9, 1, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     odd.select(*corpus_pipeline.COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")

@@ -1,17 +1,19 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
-The network predicts every word of a text from the two words on either side of it.
-A document's score is the sum of the log-probabilities of its words, each given its
-surroundings.  Text like the rest of the corpus scores high, and noise scores low.
+The network predicts every unit of a text from the two units on either side of it.
+Frequent words are units of their own.  Other words are spelled in pieces, down to single
+bytes, so that every word has a probability of its own.  A document's score is the sum of the
+log-probabilities of its units, each given its surroundings.  Text like the rest of the corpus
+scores high, and noise scores low.
 
-The vocabulary is counted over all documents.  Every task trains the network on all words
+The vocabulary is counted over all documents.  Every task trains the network on all units
 of its own documents, and the networks are then averaged.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +24,24 @@ from pyspark.sql import functions as F
 from wardbook.llm.common import read, stored
 
 TOKEN = re.compile(r"\w+|[^\w\s]")
-#: Words are predicted in two steps, a class of ``WIDE`` and a member of ``WIDE`` in it.
+#: Units are predicted in two steps, a class of ``WIDE`` and a member of ``WIDE`` in it.
 WIDE = 64
 SIZE = WIDE * WIDE
-#: The most frequent words have ids of their own; the others share the rest of the ids by their endings.
+#: The most frequent words are units; the other ids are for pieces of words, the 256 bytes among them.
 OWN_IDS = 3_072
+#: Longest piece in bytes, and the number of next most frequent words that the pieces are chosen from.
+PIECE = 6
+SPELLED = 30_000
+#: Distinct words that a task counts or remembers at a time, and the longest word (characters) it remembers.
+REMEMBERED = 500_000
+LONGEST = 64
 EDGE = 0
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
-#: Words are trained on in batches, each with a step of this size.
+#: Units are trained on in batches, each with a step of this size.
 BATCH = 512
 STEP = 0.02
-#: Networks averaged by one task at a time, and words scored at a time.
+#: Networks averaged by one task at a time, and units scored at a time.
 AVERAGED = 64
 SCORED = 1 << 12
 #: Logits stay under this, so that their exponentials add up in single precision.
@@ -41,18 +49,36 @@ HIGHEST = np.float32(60)
 _ONES = np.ones((WIDE, 1), np.float32)
 
 
+def spell(word: str, known: dict[str | bytes, int]) -> list[int]:
+    """Ids of the longest known pieces of a word, from its beginning.  A space before it tells where it begins."""
+    data, at, found = b" " + word.encode(), 0, []
+    while at < len(data):
+        size = next(n for n in range(PIECE, 0, -1) if at + n <= len(data) and data[at : at + n] in known)
+        found.append(known[data[at : at + size]])
+        at += size
+    return found
+
+
 class Ids(dict):
-    """Id of each word: 1 and up by frequency, or a shared one by the word's last three characters."""
+    """Ids of each word's units as 16-bit numbers: one for a frequent word, or those of its pieces."""
+
+    def __init__(self, known: dict[str | bytes, int]):
+        super().__init__()
+        self.known = known
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            for known in [w for w, i in self.items() if i > OWN_IDS]:
-                del self[known]
-        shared = self[word] = OWN_IDS + 1 + zlib.crc32(word[-3:].encode()) % (SIZE - OWN_IDS - 1)
-        return shared
+    def __missing__(self, word: str) -> bytes:
+        ids = [self.known[word]] if word in self.known else spell(word, self.known)
+        packed = np.array(ids, np.uint16).tobytes()
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = packed
+        return packed
 
-    def of(self, text: str | None) -> list[int]:
-        return list(map(self.__getitem__, TOKEN.findall((text or "").lower())))
+    def of(self, text: str | None) -> tuple[int, bytes]:
+        """The number of words, and the ids of their units."""
+        words = TOKEN.findall((text or "").lower())
+        return len(words), b"".join(map(self.__getitem__, words))
 
 
 class Network:
@@ -85,9 +111,9 @@ class Network:
         return self
 
     def forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Log-probability of each word, and what a training step needs."""
+        """Log-probability of each unit, and what a training step needs."""
         p, kind, member = self.parts, word // WIDE, word % WIDE
-        hidden = np.tanh(sum(p["near"][k, around[:, k]] for k in range(len(OFFSETS))))
+        hidden = np.tanh(sum(p["near"][k].take(around[:, k], 0) for k in range(len(OFFSETS))))
         shifted = hidden + p["shift"][kind]
         total, odds = np.zeros(len(word), np.float32), []
         for logits, hit in (
@@ -123,41 +149,68 @@ class Network:
 
 def _add(rows: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
     """Add each value to its row; rows may come more than once."""
-    order = np.argsort(at, kind="stable")
-    first = np.flatnonzero(np.diff(at[order], prepend=-1))
-    rows[at[order][first]] += np.add.reduceat(values[order], first)
-
-
-def surroundings(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """For all words of several texts: the ids around each, and its own.  Beyond a text's ends stands ``EDGE``."""
-    gap, flat = [EDGE] * max(OFFSETS), []
-    for ids in texts:
-        flat += gap
-        flat += ids
-    padded = np.array(flat + gap, np.int64)
+    width = rows.shape[1]
+    # Single numbers are added much faster than rows.
+    np.add.at(rows.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), values.ravel())
+
+
+def surroundings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For all units of several texts: the ids around each, and its own.  Beyond a text's ends stands ``EDGE``."""
+    gap = np.full(max(OFFSETS), EDGE, np.uint16).tobytes()
+    padded = np.frombuffer(gap + gap.join(texts) + gap, np.uint16).astype(np.int64)
     at = np.flatnonzero(padded != EDGE)
-    return np.stack([padded[at + o] for o in OFFSETS], 1) if len(at) else np.zeros((0, len(OFFSETS)), np.int64), padded[at]
+    return np.stack([padded[at + o] for o in OFFSETS], 1), padded[at]
+
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, in parts."""
+    counts: Counter[str] = Counter()
 
-def vocabulary(texts: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """Ids of the most frequent words of all texts, and how often each id occurs among these."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+|[^\w\s]"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(OWN_IDS).collect()
+    def part() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(TOKEN.findall((text.as_py() or "").lower()))
+            if len(counts) >= REMEMBERED:
+                yield part()
+                counts.clear()
+    yield part()
+
+
+def vocabulary(texts: DataFrame) -> tuple[dict[str | bytes, int], np.ndarray]:
+    """Ids of frequent words (strings) and of pieces of words (bytes), and about how often each id occurs.
+
+    The pieces are all single bytes, and those that save the most units in the words next in frequency.
+    """
+    words = texts.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = words.orderBy(F.col("n").desc(), "word").limit(OWN_IDS + SPELLED).collect()
+    saved: Counter[bytes] = Counter()
+    for word, n in top[OWN_IDS:]:
+        data = b" " + word[:LONGEST].encode()
+        for size in range(2, PIECE + 1):
+            for at in range(len(data) - size + 1):
+                saved[data[at : at + size]] += n * (size - 1)
+    best = sorted(saved, key=lambda piece: (-saved[piece], piece))[: SIZE - 1 - OWN_IDS - 256]
+    known: dict[str | bytes, int] = {word: i + 1 for i, (word, _) in enumerate(top[:OWN_IDS])}
+    known |= {piece: OWN_IDS + 1 + i for i, piece in enumerate([bytes([b]) for b in range(256)] + best)}
     counts = np.zeros(SIZE)
-    counts[1 : len(top) + 1] = [r["count"] for r in top]
-    return {r["word"]: i + 1 for i, r in enumerate(top)}, counts
+    for word, n in top:
+        for unit in [known[word]] if word in known else spell(word, known):
+            counts[unit] += n
+    return known, counts
 
 
-def fit(texts: DataFrame) -> tuple[dict[str, int], Network]:
-    """Train on every word of ``texts`` (column ``text``): one network per task, averaged."""
+def fit(texts: DataFrame) -> tuple[dict[str | bytes, int], Network]:
+    """Train on every unit of ``texts`` (column ``text``): one network per task, averaged."""
     known, counts = vocabulary(texts)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, network, seen, turn = Ids(known), Network(counts), 0, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
-                around, word = surroundings([ids.of(t.as_py()) for t in batch["text"].slice(start, 64)])
-                # Words far apart, so that a batch holds many texts.
+                around, word = surroundings([ids.of(t.as_py())[1] for t in batch["text"].slice(start, 64)])
+                # Units far apart, so that a batch holds many texts.
                 order, turn = np.random.default_rng(turn).permutation(len(word)), turn + 1
                 for at in range(0, len(order), BATCH):
                     network.train(around[order[at : at + BATCH]], word[order[at : at + BATCH]])
@@ -185,8 +238,8 @@ def fit(texts: DataFrame) -> tuple[dict[str, int], Network]:
     return known, Network(counts).unpack(found["weights"]) if found else Network(counts)
 
 
-def score_texts(df: DataFrame, known: dict[str, int], network: Network, id_column: str) -> DataFrame:
-    """``id_column``, ``n_words``, ``log_likelihood`` (summed over all words) and ``score`` (its mean per word).
+def score_texts(df: DataFrame, known: dict[str | bytes, int], network: Network, id_column: str) -> DataFrame:
+    """``id_column``, ``n_words``, ``log_likelihood`` (summed over all units) and ``score`` (its mean per word).
 
     A text without words, or a null one, has 0 words, log-likelihood 0 and a null score.  Other columns of ``df``
     but ``text`` are not read.
@@ -200,12 +253,12 @@ def score_texts(df: DataFrame, known: dict[str, int], network: Network, id_colum
             sizes, sums = [], []
             for start in range(0, batch.num_rows, 64):
                 texts = [ids.of(t.as_py()) for t in batch["text"].slice(start, 64)]
-                around, word = surroundings(texts)
+                around, word = surroundings([units for _, units in texts])
                 log = np.zeros(len(word) + 1)
                 for at in range(0, len(word), SCORED):
                     log[at + 1 : at + SCORED + 1] = own.forward(around[at : at + SCORED], word[at : at + SCORED])[0]
-                log, ends = np.cumsum(log), np.cumsum([0, *map(len, texts)])
-                sizes += [len(t) for t in texts]
+                log, ends = np.cumsum(log), np.cumsum([0, *(len(units) // 2 for _, units in texts)])
+                sizes += [n for n, _ in texts]
                 sums += (log[ends[1:]] - log[ends[:-1]]).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["id", "n_words", "log_likelihood"]
