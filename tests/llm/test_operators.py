@@ -127,6 +127,16 @@ def test_near_duplicates_and_their_chains(spark, odd):
     assert found == {**{i: 0 for i in range(1, 41)}, 99: 98}
 
 
+def test_near_duplicates_of_linked_texts(spark):
+    # Made-up texts that grow twice: the last is like the second, but not like the first.
+    rng, rows = random.Random(8), []
+    for i in range(100):
+        text = [str(rng.randrange(10**9)) for _ in range(1400)]
+        rows += [(3 * i + j, " ".join(text[:n])) for j, n in enumerate((1000, 1200, 1400))]
+    found = rows_of(neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id"), "class_id")
+    assert found == {i: (i // 3 * 3,) for i in range(300)}
+
+
 def test_alignment_equals_edit_distance():
     rng = random.Random(3)
     for _ in range(300):
