@@ -137,6 +137,19 @@ def test_near_duplicates_of_linked_texts(spark):
     assert found == {i: (i // 3 * 3,) for i in range(300)}
 
 
+def test_near_duplicates_with_scattered_changes(spark):
+    # Made-up texts, each with a copy in which 57 of 300 words are replaced.
+    rng, rows = random.Random(9), []
+    for i in range(200):
+        text = [str(rng.randrange(10**9)) for _ in range(300)]
+        rows.append((2 * i, " ".join(text)))
+        for at in rng.sample(range(300), 57):
+            text[at] = "new" + text[at]
+        rows.append((2 * i + 1, " ".join(text)))
+    found = rows_of(neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id"), "class_id")
+    assert sum(found[2 * i + 1] == (2 * i,) for i in range(200)) >= 190
+
+
 def test_alignment_equals_edit_distance():
     rng = random.Random(3)
     for _ in range(300):
