@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
                 take = (take + 1) // 2
             yield batch.slice(start, take)
             start += take
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and for each word the number of its text.
+
+    Only ASCII white space separates words.  Null and empty texts have none.
+    """
+    lists = pc.ascii_split_whitespace(texts)
+    words, text = lists.flatten(), pc.list_parent_indices(lists)
+    real = pc.greater(pc.binary_length(words), 0)
+    return words.filter(real), text.filter(real).to_numpy().astype(np.int64)
+
+
+def pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number per pair of 32-bit numbers: equal for equal pairs, and in the order of the pairs."""
+    pairs = (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+    return np.unique(pairs, return_inverse=True)[1]
