@@ -57,7 +57,7 @@ def test_revenue_stream_equals_batch(spark, sf_mid):
     from wardbook.plans import revenue
 
     got = [tuple(r) for r in jobs.revenue_stream(spark, sf_mid).collect()]
-    _, expected = duckdb_rows(sf_mid, revenue.MONTHLY_REVENUE_SQL)
+    expected = jobs.monthly_revenue(spark, sf_mid).collect()
     assert got == [tuple(r) for r in expected]
 
 
@@ -93,7 +93,7 @@ def test_revenue_stream_resumes_without_double_counting(spark, sf_mid):
         shutil.copy(os.path.join(staging, "all", f), source)
     streams.monthly_revenue_stream(spark, source, encounters, location, files_per_batch=1).awaitTermination()
     got = [tuple(r) for r in streams.stream_result(spark, location, ["month", "billed_revenue"]).collect()]
-    _, expected = duckdb_rows(sf_mid, revenue.MONTHLY_REVENUE_SQL)
+    expected = jobs.monthly_revenue(spark, sf_mid).collect()
     assert got == [tuple(r) for r in expected]
 
 

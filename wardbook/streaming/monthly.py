@@ -3,16 +3,18 @@
 Both roll-ups are streaming aggregations keyed by admit month.  Late,
 back-filled rows for old months must still count, so no watermark is set: the
 state keeps one row per month, which the calendar bounds.  Each micro-batch
-publishes the complete result, replacing the previous one, so replaying a
-batch after a failure rewrites the same table.  The checkpoint records which
+publishes the complete result as a version of its own, in a single file that
+appears whole or not at all, so a reader always finds the last complete one.
+Replaying a batch after a failure writes the same version again.  Versions take
+turns in a few folders, so old ones don't pile up.  The checkpoint records which
 files were read and the aggregation state, so a restarted query neither loses
 nor re-counts a row.
 
 Layout under a stream location::
 
     <location>/checkpoint/   offsets, commits and state
-    <location>/result/       the current complete result (Parquet)
-    <location>/lookup/       revenue only: encounter id -> admit month and row count
+    <location>/result/       the latest versions of the complete result (Parquet)
+    <location>/lookup/       revenue only: encounter id -> admit month and row count, in buckets by id
 """
 
 from __future__ import annotations
@@ -24,7 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook.functions.measures import month_start
 from wardbook.plans.revenue import MONEY_SUM
 from wardbook.schema import SCHEMAS
-from wardbook.sources.store import store_table, table_path
+from wardbook.sources.store import store_bucketed, table_path
+
+
+VERSION = "_version"
+#: Versions of the result that stay readable.  A read may last as many batches.
+KEPT_VERSIONS = 16
 
 
 def _source(spark: SparkSession, table: str, source: str, files_per_batch: int | None):
@@ -38,7 +45,8 @@ def _publish(aggregated: DataFrame, location: str, every: str | None) -> Streami
     result = table_path(location, "result")
 
     def write_complete(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        version = batch.withColumn(VERSION, F.lit(epoch_id).cast("long")).coalesce(1)
+        version.write.mode("overwrite").parquet(f"{result}/turn={epoch_id % KEPT_VERSIONS}")
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -81,15 +89,16 @@ def monthly_revenue_stream(
     """Start summing arriving claims (Parquet files in ``source``) per admit month.
 
     Every claim matches every encounter row with its id.  The encounter table
-    is reduced once to ``(encounter_id, month, rows)`` and stored, so each
-    micro-batch joins against a compact, stored lookup instead of re-deriving
-    it; the row count multiplies the charge as the pairs would.  ``every``
+    is reduced once to ``(encounter_id, month, rows)`` and stored in buckets by
+    encounter id, so each micro-batch shuffles its own claims to a compact
+    lookup that stays where it is; the row count multiplies the charge as the
+    pairs would.  ``every``
     keeps the query running as in ``monthly_admissions_stream``.
     """
     lookup = encounters.groupBy("encounter_id", month_start("admit_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    lookup = store_table(lookup, location, "lookup")
+    lookup = store_bucketed(lookup, location, "lookup", "encounter_id")
     claims = _source(spark, "billing", source, files_per_batch).select("encounter_id", "total_charge")
     pairs = claims.join(lookup, "encounter_id")
     sums = pairs.groupBy("month").agg(
@@ -99,5 +108,7 @@ def monthly_revenue_stream(
 
 
 def stream_result(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    """The current complete result of a stream location, oldest month first."""
-    return spark.read.parquet(table_path(location, "result")).select(*columns).orderBy("month")
+    """The last complete result of a stream location, oldest month first."""
+    versions = spark.read.parquet(table_path(location, "result"))
+    latest = versions.agg(F.max(VERSION)).first()[0]
+    return versions.where(F.col(VERSION) == latest).select(*columns).orderBy("month")
