@@ -28,11 +28,10 @@ def words(text: str | None) -> str:
     return " ".join(LETTERS.findall((text or "").lower()))
 
 
-#: Training sample per language: so many rows on average, and so many characters of each.
+#: Training sample per language: so many rows on average, and so many characters of each, in pieces from all its parts.
 SAMPLE_ROWS = 400
-SAMPLE_CHARS = 1_000
-#: Bytes of raw text in a language's dictionary.
-DICTIONARY_BYTES = 200 << 10
+SAMPLE_CHARS = 500
+SAMPLE_PIECES = 5
 #: Texts are compressed in pieces of so many characters, so that a long text keeps leaning on the dictionary
 #: and not on itself.
 PIECE_CHARS = 4_096
@@ -53,12 +52,17 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", lang_colu
     shares = {lang: min(1.0, SAMPLE_ROWS / n) for lang, n in counts.items()}
     if not shares:
         return {}
-    sample = rows.sampleBy("lang", shares, seed=7).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    # Of a longer text, equal pieces with equal gaps between them.
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    gap = (F.length("text") - size) / float(SAMPLE_PIECES - 1)
+    pieces = [F.substring("text", F.floor(gap * i).cast("int") + 1, F.lit(size)) for i in range(SAMPLE_PIECES)]
+    piece = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+    sample = rows.sampleBy("lang", shares, seed=7).select("lang", piece.alias("text"))
     texts: dict[str, set[str]] = {}
     for row in sample.collect():
         texts.setdefault(row["lang"], set()).add(words(row["text"]))
     ordered = sorted(texts.items(), key=lambda x: (-counts[x[0]], x[0]))
-    return {lang: "\n".join(sorted(found)).encode()[:DICTIONARY_BYTES] for lang, found in ordered}
+    return {lang: "\n".join(sorted(found)).encode() for lang, found in ordered}
 
 
 class Classifier:

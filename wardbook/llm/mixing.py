@@ -70,13 +70,16 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats:
     """
     new = ("size", "source_size", "target", "repeats")
     rows = documents.drop(*new).withColumn("size", word_count(F.col("text")))
+    own = "_source"
+    while own in rows.columns:
+        own = f"_{own}"
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     weighted = totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), place + 1).cast("double"))
     targets = stored(source_targets(weighted, most_repeats), "source-targets").select(
-        F.col("source").alias("_source"), "source_size", "target"
+        F.col("source").alias(own), "source_size", "target"
     )
-    mixed = rows.join(broadcast_if_small(targets, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("_source")))
+    mixed = rows.join(broadcast_if_small(targets, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col(own)))
     taken = repeats(F.col("target"), F.col("source_size"), F.col("doc_id"))
     return mixed.withColumn("repeats", taken).select(*rows.columns, "source_size", "target", "repeats")
 

@@ -112,7 +112,11 @@ def scan(text: str | None, scores: Scores, model: Model) -> tuple[float, int, fl
     likelier toxic than not.  The evidence of a text is that of its best segment or the sum over its
     significant passages.  Null counts as empty.
     """
-    lower = (text or "").lower()
+    text = text or ""
+    lower = text.lower()
+    if len(lower) != len(text):
+        # A few letters grow in lower case, which would shift the passages behind them.
+        lower = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
     values = [scores[w] for w in WORD.findall(lower)]
     if not values or max(values) <= 0:
         return 0.0, len(values), 0.0, []
