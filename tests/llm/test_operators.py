@@ -47,10 +47,10 @@ def test_every_operator_takes_an_empty_table(spark, ranks):
     empty = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "id long, vector array<long>")
     known, network = pseudolikelihood.fit(empty)
-    slots = fingerprints.informative_slots(empty)
+    informative = fingerprints.lexicon(empty)
     for out in (
         bpe.token_digests(empty, ranks),
-        fingerprints.with_next(empty, ["text"]).withColumn("print", fingerprints.fingerprint(F.col("text"), slots)),
+        fingerprints.with_next(empty, ["text"]).withColumn("print", fingerprints.fingerprint(F.col("text"), informative)),
         langid.classify_languages(empty, langid.learn_dictionaries(empty), "doc_id"),
         mixing.mix(empty),
         neardup.near_duplicate_classes(empty, "doc_id"),
@@ -222,12 +222,12 @@ def test_mix_comes_near_its_targets(spark, odd):
 
 
 def test_fingerprints(odd):
-    slots = fingerprints.informative_slots(odd)
+    known = fingerprints.lexicon(odd)
     out = fingerprints.with_next(odd.withColumn("text", F.coalesce("text", F.lit(""))), ["text"])
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
     prints = out.select(
         "doc_id", fingerprints.edited(F.col("text"), F.col("next.text")).alias("edited"),
-        fingerprints.as_text(fingerprints.fingerprint(F.col("text"), slots)).alias("print"),
+        fingerprints.as_text(fingerprints.fingerprint(F.col("text"), known)).alias("print"),
     )
     found = rows_of(prints, "edited", "print")
     for i, text in texts.items():

@@ -1,15 +1,16 @@
 """I-Match fingerprints of documents from random subsets of an informative lexicon.
 
 Terms that stand in too many or too few documents say little about a text, so
-only those in a band of inverse document frequency count.  The lexicon is dealt at
-random into parts, and each part into ever smaller subsets, one inside the other.  Of each
-part, a text uses the smallest subset that still holds one of its terms: its
-terms in there, sorted, are hashed.  A fingerprint is the list of these hashes.
-Equal texts have equal fingerprints, and texts that share most terms share most
-hashes.
-
-Everything is built from DataFrame functions.  Document frequencies are counted by
-hash slot, so that the lexicon has the same size for every corpus.
+the lexicon holds only those in a band of inverse document frequency.  It has
+fixed random subsets of several sizes.  For each subset, all terms that a text
+has in it are sorted and hashed, and a fingerprint is the list of these hashes.
+Equal texts have equal fingerprints.  A changed term changes only the hashes of
+subsets that hold it, so texts that share most terms share hashes: long texts those
+of small subsets, short texts those of large ones.
+
+Everything is built from DataFrame functions.  Document frequencies are counted
+term by term.  As a term of the lexicon stands in a fixed share of all documents at
+least, the lexicon has a size bound that doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ from pyspark.sql import functions as F
 from wardbook.llm.common import broadcast_if_small, read, stored
 from wardbook.operators.ordering import global_positions
 
-#: Slots that terms are counted in.
-SLOTS = 1 << 17
-#: The band: terms of slots that so many documents have at least, and that share of all documents at most.
+#: The band: terms in so many documents at least, and in these shares of all documents at least and at most.
+#: The lexicon has no more terms than the mean number of distinct terms of a document divided by the least share.
 LEAST_DOCUMENTS = 2
+LEAST_SHARE = 0.001
 MOST_SHARE = 0.05
-#: Parts of the lexicon; each gives one hash of the fingerprint.
+#: The lexicon is dealt into so many parts.  Each part is the first subset of a series, in which every subset is a
+#: random half of the one before.
 PARTS = 16
+HALVINGS = 8
+#: The lexicon is looked up by slot; each slot holds a few terms.
+SLOTS = 1 << 15
 #: Documents are put in order in ranges of so many ids.
 ID_RANGE = 512
 #: The first ids of all ranges are broadcast up to so many ranges.
@@ -42,19 +47,27 @@ def terms(text: Column) -> Column:
 
 
 def _slot(term: Column) -> Column:
-    return F.pmod(term, F.lit(SLOTS))
+    return F.pmod(term, F.lit(SLOTS)).cast("int")
 
 
-def informative_slots(documents: DataFrame, text_column: str = "text") -> bytes:
-    """One byte per slot: 1 if its document frequency over all ``documents`` lies in the band, else 0."""
-    slots = documents.select(F.explode(F.array_distinct(F.transform(terms(F.col(text_column)), _slot))).alias("slot"))
-    most = MOST_SHARE * documents.count()
-    band = slots.groupBy("slot").count().where(F.col("count").between(LEAST_DOCUMENTS, max(most, LEAST_DOCUMENTS)))
-    kept = band.agg(F.collect_list(F.col("slot").cast("int")).alias("slots")).first()["slots"]
-    found = bytearray(SLOTS)
-    for slot in kept:
-        found[slot] = 1
-    return bytes(found)
+def informative_terms(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """``term``: the hash of each term whose document frequency over all ``documents`` lies in the band."""
+    size = documents.count()
+    found = documents.select(F.explode(terms(F.col(text_column))).alias("term")).groupBy("term").count()
+    least = max(LEAST_DOCUMENTS, LEAST_SHARE * size)
+    return found.where(F.col("count").between(least, max(MOST_SHARE * size, LEAST_DOCUMENTS))).select("term")
+
+
+def lexicon(documents: DataFrame, text_column: str = "text") -> Column:
+    """The informative terms of ``documents`` as one value for :func:`fingerprint`: an array of terms for each slot."""
+    slots = informative_terms(documents, text_column).groupBy(_slot(F.col("term")).alias("id")).agg(
+        F.collect_list("term").alias("terms")
+    )
+    every = documents.sparkSession.range(SLOTS).join(slots, "id", "left")
+    listed = F.array_sort(F.collect_list(F.struct("id", F.coalesce("terms", F.array().cast("array<long>")).alias("terms"))))
+    # Read back from one constant, which Spark parses once, before the query runs.
+    text = every.agg(F.to_json(F.transform(listed, lambda slot: slot["terms"])).alias("slots")).first()["slots"]
+    return F.from_json(F.lit(text), "array<array<long>>")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,45 +75,55 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprint(text: Column, slots: bytes) -> Column:
-    """The fingerprint of a text as an array of ``PARTS`` hashes, null where a part has none of its terms.
+def fingerprint(text: Column, known: Column) -> Column:
+    """The fingerprint of a text as an array of one hash for each subset of the lexicon ``known``, null where the text
+    has none of its terms.
 
-    A text without any informative term (an empty or null one, for example) gets the hash of the whole text in
-    every part, so that only equal texts agree.
+    A text without any term of the lexicon (an empty or null one, for example) gets the hash of the whole text for
+    every subset, so that only equal texts agree.
     """
-    known, text = F.lit(slots), F.coalesce(text, F.lit(""))
-    kept = F.filter(terms(text), lambda t: F.substring(known, _slot(t).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
+    text = F.coalesce(text, F.lit(""))
+    kept = _with(known, lambda slots: F.filter(terms(text), lambda t: F.array_contains(slots[_slot(t)], t)))
 
-    def in_part(found: Column, part: Column) -> Column:
+    def part_hashes(found: Column, part: Column) -> Column:
         mine = F.filter(found, lambda t: F.shiftrightunsigned(t, 20).bitwiseAND(F.lit(PARTS - 1)) == part)
-        return F.transform(mine, lambda t: F.shiftrightunsigned(t, 24))
-
-    def subset_hash(part: Column) -> Column:
-        # A part's subsets hold its terms under a power of two; the least term tells the smallest that is not empty.
-        under = F.pow(2.0, F.ceil(F.log2(F.array_min(part) + 1.5)))
-        subset = _with(under, lambda most: F.sort_array(F.filter(part, lambda t: t < most)))
-        return F.when(F.size(part) > 0, F.xxhash64(subset))
+        # A term is in the n-th subset of its part if n bits of its hash are zero.
+        masks = F.array(*(F.lit(((1 << n) - 1) << 24) for n in range(HALVINGS)))
+        return _with(
+            mine,
+            lambda own: F.transform(
+                masks, lambda mask: _subset_hash(F.filter(own, lambda t: t.bitwiseAND(mask.cast("long")) == 0))
+            ),
+        )
 
     parts = F.sequence(F.lit(0), F.lit(PARTS - 1))
-    whole = F.array_repeat(F.xxhash64(text), PARTS)
     return _with(
-        kept,
+        F.sort_array(kept),
         lambda found: F.when(
-            F.size(found) > 0, F.transform(F.transform(parts, lambda part: in_part(found, part)), subset_hash)
-        ).otherwise(whole),
+            F.size(found) > 0, F.flatten(F.transform(parts, lambda part: part_hashes(found, part)))
+        ).otherwise(F.array_repeat(_short_hash(text), PARTS * HALVINGS)),
     )
 
 
+def _short_hash(value: Column) -> Column:
+    return F.xxhash64(value).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
+
+def _subset_hash(found: Column) -> Column:
+    """31 bits for a sorted array of terms, null if it is empty."""
+    return _with(found, lambda own: F.when(F.size(own) > 0, _short_hash(own)))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the parts that either of two fingerprints has terms in."""
+    """Share of equal hashes among the subsets that either of two fingerprints has terms in."""
     both = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), F.coalesce(x == y, F.lit(False))))
     used = F.filter(both, lambda same: same.isNotNull())
     return F.size(F.filter(used, lambda same: same)) / F.size(used)
 
 
 def as_text(hashes: Column) -> Column:
-    """A fingerprint as one string, 16 characters for each part."""
-    return F.array_join(F.transform(hashes, lambda h: F.coalesce(F.lpad(F.hex(h), 16, "0"), F.lit("-" * 16))), "")
+    """A fingerprint as one string, 8 characters for each subset."""
+    return F.array_join(F.transform(hashes, lambda h: F.coalesce(F.lpad(F.hex(h), 8, "0"), F.lit("-" * 8))), "")
 
 
 def with_next(documents: DataFrame, columns: list[str], id_column: str = "doc_id") -> DataFrame:
@@ -141,10 +164,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited form ends in the beginning of the next document, by descending id.
     """
     documents = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    slots = informative_slots(documents)
-    rows = with_next(documents.withColumn("print", fingerprint(F.col("text"), slots)), ["text", "print"])
+    known = lexicon(documents)
+    rows = with_next(documents.withColumn("print", fingerprint(F.col("text"), known)), ["text", "print"])
     changed = rows.select("doc_id", "text", "print", "next", edited(F.col("text"), F.col("next.text")).alias("edited"))
-    printed = changed.withColumn("edited_print", fingerprint(F.col("edited"), slots))
+    printed = changed.withColumn("edited_print", fingerprint(F.col("edited"), known))
     return printed.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
