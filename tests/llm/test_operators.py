@@ -150,6 +150,20 @@ def test_near_duplicates_with_scattered_changes(spark):
     assert sum(found[2 * i + 1] == (2 * i,) for i in range(200)) >= 190
 
 
+def test_near_duplicates_miss_no_link_at_the_threshold(spark):
+    # Made-up texts: pairs with every fifth word replaced, of 5 to 400 words, among others that share a passage with all.
+    rng, rows = random.Random(10), []
+    common = [str(rng.randrange(10**9)) for _ in range(30)]
+    for i in range(600):
+        n = (5, 10, 15, 20, 60, 100, 200, 400)[i % 8]
+        text = [str(rng.randrange(10**9)) for _ in range(n)]
+        text[: n // 3] = common[: n // 3]
+        rows.append((2 * i, " ".join(text)))
+        rows.append((2 * i + 1, " ".join("new" + w if at % 5 == 4 else w for at, w in enumerate(text))))
+    found = rows_of(neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id"), "class_id")
+    assert found == {i: (i // 2 * 2,) for i in range(1200)}
+
+
 def test_alignment_equals_edit_distance():
     rng = random.Random(3)
     for _ in range(300):
