@@ -164,6 +164,18 @@ def test_near_duplicates_miss_no_link_at_the_threshold(spark):
     assert found == {i: (i // 2 * 2,) for i in range(1200)}
 
 
+def test_pipeline_drops_copies_with_every_fifth_word_replaced(spark):
+    # Made-up texts of 20 words, each with a changed copy.
+    rng, rows = random.Random(11), []
+    for i in range(40):
+        text = [str(rng.randrange(10**9)) for _ in range(20)]
+        rows.append((2 * i, " ".join(text), "en", "s", 0))
+        rows.append((2 * i + 1, " ".join("new" + w if at % 5 == 4 else w for at, w in enumerate(text)), "en", "s", 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+
+
 def test_alignment_equals_edit_distance():
     rng = random.Random(3)
     for _ in range(300):
