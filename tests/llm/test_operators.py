@@ -164,6 +164,19 @@ def test_near_duplicates_miss_no_link_at_the_threshold(spark):
     assert found == {i: (i // 2 * 2,) for i in range(1200)}
 
 
+def test_alike_texts_choose_enough_common_passages():
+    # Made-up texts, as unlike as near duplicates may be: changes as far apart as they can be break the most passages.
+    rng = np.random.default_rng(12)
+    for n in [*range(6, 60), 100, 127, 128, 200, 255, 256, 300, 511, 512, 1000, 5000]:
+        a = rng.integers(0, 2**63, n).astype(np.uint64)
+        b, shorter = a.copy(), np.delete(a, np.arange(4, n, 5))
+        b[4::5] += np.uint64(1)
+        for other in (b, shorter):
+            keys, sizes = neardup.passage_keys(np.concatenate([a, other]), np.array([n, n + len(other)]))
+            common = len(set(keys[: sizes[0]].tolist()) & set(keys[sizes[0] :].tolist()))
+            assert common >= max(neardup.common_passages(n), neardup.common_passages(len(other))), (n, len(other))
+
+
 def test_pipeline_drops_copies_with_every_fifth_word_replaced(spark):
     # Made-up texts of 20 words, each with a changed copy.
     rng, rows = random.Random(11), []
