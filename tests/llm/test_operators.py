@@ -286,6 +286,17 @@ def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark, odd):
     assert pseudolikelihood.score_texts(odd, known, network, "doc_id").count() == 10
 
 
+def test_pseudo_likelihood_scores_the_units_kept_from_training(spark, odd):
+    known, network, units = pseudolikelihood.learn(odd, "doc_id")
+    assert units.count() == odd.count()
+    columns = ["n_words", "log_likelihood", "score"]
+    kept = rows_of(pseudolikelihood.score_units(units, network, "doc_id"), *columns)
+    fresh = rows_of(pseudolikelihood.score_texts(odd, known, network, "doc_id"), *columns)
+    assert kept.keys() == fresh.keys()
+    for doc, row in fresh.items():
+        assert kept[doc] == pytest.approx(row), doc
+
+
 def test_pseudo_likelihood_learns_every_word(spark):
     # Each word keeps its place modulo eight, so a network that skips places never learns some of them.
     text = " ".join("one two three four five six seven eight".split() * 250)
